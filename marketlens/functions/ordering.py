@@ -94,6 +94,44 @@ def with_ntile(df: DataFrame, order: Sequence[Column], tiles: int, out: str, buc
     return pos.crossJoin(F.broadcast(total)).withColumn(out, ntile_of("_pos", "_total", tiles)).drop("_pos", "_total")
 
 
+def with_ntiles(
+    df: DataFrame,
+    key: str,
+    measures: dict[str, tuple[str, bool]],
+    tiles: int,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Several ``ntile(tiles)`` scores of one table with a single distributed sort.
+
+    ``measures`` maps an output column to (measure column, descending). Each
+    score orders the rows by its measure (nulls first when ascending) and then
+    by the unique ``key``. The measures are stacked under a score index and
+    ordered together, so one range partitioning serves every score; a row's
+    position within its score is its global position minus the rows of the
+    scores before it.
+    """
+    names = list(measures)
+    common = "decimal(38,6)"
+    stacked = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("_score"),
+                (-F.col(col).cast(common) if desc else F.col(col).cast(common)).alias("_v"),
+            )
+            for i, (col, desc) in enumerate(measures.values())
+        ]
+    )
+    long = df.select(F.col(key), F.inline(stacked))
+    order = [F.col("_score").asc(), F.col("_v").asc_nulls_first(), F.col(key).asc()]
+    pos = with_position(long, order, position="_pos", buckets=buckets)
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    scored = pos.crossJoin(F.broadcast(total)).withColumn(
+        "_tile", ntile_of(F.col("_pos") - F.col("_score") * F.col("_total"), F.col("_total"), tiles)
+    )
+    wide = scored.groupBy(key).agg(*[F.max(F.when(F.col("_score") == i, F.col("_tile"))).alias(n) for i, n in enumerate(names)])
+    return df.join(wide, key)
+
+
 def with_rank_desc(df: DataFrame, value: str, rank: str = "rank", buckets: int | None = None) -> DataFrame:
     """SQL ``rank()`` by ``value`` descending: ties share a rank and the next rank skips.
 

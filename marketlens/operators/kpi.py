@@ -33,7 +33,7 @@ from marketlens.functions.expr import (
     percent_of,
     ratio_percent,
 )
-from marketlens.functions.ordering import with_ntile
+from marketlens.functions.ordering import with_ntiles
 from marketlens.functions.stats import grouped_quantiles
 
 _SOLD_SQL = "('" + "', '".join(SOLD_STATUSES) + "')"
@@ -270,10 +270,8 @@ def rfm_scores(
     one; 5 is the most recent, most frequent, highest spend.
     """
     base = _rfm_base(orders, items, as_of, key, customers)
-    k = F.col(key).asc()
-    scored = with_ntile(base, [F.col("recency_days").desc(), k], 5, "r_score")
-    scored = with_ntile(scored, [F.col("frequency").asc(), k], 5, "f_score")
-    scored = with_ntile(scored, [F.col("monetary").asc_nulls_first(), k], 5, "m_score")
+    measures = {"r_score": ("recency_days", True), "f_score": ("frequency", False), "m_score": ("monetary", False)}
+    scored = with_ntiles(base, key, measures, 5)
     return scored.withColumn(
         "rfm_segment", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))
     )
