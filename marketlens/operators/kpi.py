@@ -522,3 +522,15 @@ SELECT c.cohort_month, COUNT(*) AS cohort_size, AVG(CAST(l.ltv AS DOUBLE)) AS av
        QUANTILE_CONT(CAST(l.ltv AS DOUBLE), 0.5) AS median_ltv, CAST(SUM(l.ltv) AS DECIMAL(20,2)) AS total_cohort_ltv
 FROM l JOIN c ON c.customer_id = l.customer_id GROUP BY 1
 """
+
+NEW_VS_RETURNING_PEOPLE_SQL = f"""
+WITH o AS (SELECT DISTINCT * FROM shop_orders),
+cu AS (SELECT DISTINCT customer_id, customer_unique_id FROM shop_customers),
+c AS (SELECT cu.customer_unique_id, COUNT(*) AS n FROM o JOIN cu ON cu.customer_id = o.customer_id
+      WHERE o.order_status IN {_SOLD_SQL} GROUP BY 1),
+t AS (SELECT CASE WHEN n = 1 THEN 'New Customer' ELSE 'Returning Customer' END AS customer_type, COUNT(*) AS customer_count
+      FROM c GROUP BY 1)
+SELECT customer_type, customer_count,
+       CAST(ROUND(CAST(customer_count AS DECIMAL(38,10)) * 100 / SUM(customer_count) OVER (), 2) AS DOUBLE) AS percentage
+FROM t
+"""

@@ -676,3 +676,31 @@ FROM m WHERE x IS NOT NULL GROUP BY measure
 
 
 DESCRIBE_NUMERIC_SQL = _describe_numeric_sql()
+
+
+def data_quality_report(catalog: dict[str, DataFrame], orders_table: str = "shop_orders") -> DataFrame:
+    """The full data-quality report as one long table: section, table, column and a JSON detail per finding.
+
+    Sections: summary, missing values, duplicates, outliers, the order
+    timeline check, value frequencies of the order status and the graded
+    recommendations. Write it with ``table_sink(..., fmt='json')``.
+    """
+
+    def section(name: str, df: DataFrame, table: str | None, column: str | None) -> DataFrame:
+        t = F.col(table) if table else F.lit(None).cast("string")
+        c = F.col(column) if column else F.lit(None).cast("string")
+        return df.select(
+            F.lit(name).alias("section"), t.alias("table_name"), c.alias("column_name"), F.to_json(F.struct(*df.columns)).alias("detail")
+        )
+
+    parts = [
+        section("summary", quality_summary(catalog), "table_name", None),
+        section("missing_values", missing_values(catalog), "table_name", "column_name"),
+        section("duplicate_rows", duplicate_rows(catalog), "table_name", None),
+        section("outliers", iqr_outliers(catalog), "table_name", "column_name"),
+        section("recommendations", cleaning_recommendations(catalog), "table_name", "column_name"),
+    ]
+    if orders_table in catalog:
+        parts.append(section("order_timeline", date_consistency(catalog[orders_table]), None, None))
+        parts.append(section("order_status", value_counts(catalog[orders_table], "order_status"), None, "attribute"))
+    return union_all(parts)

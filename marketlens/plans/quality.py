@@ -96,3 +96,7 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def cramers_v(spark: SparkSession, root: str) -> DataFrame:
     return quality.cramers_v(read_table(spark, root, PAYMENTS), "payment_type", "payment_installments")
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.data_quality_report(load_catalog(spark, root))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import kpi
+from marketlens.operators import kpi, trends
 from marketlens.sources.catalog import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, TRANSLATION, read_table
 
 
@@ -90,3 +90,11 @@ def retention_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_ltv(spark: SparkSession, root: str) -> DataFrame:
     return kpi.cohort_ltv(*_orders_items(spark, root))
+
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return trends.revenue_forecast(*_orders_items(spark, root))
+
+
+def customer_churn(spark: SparkSession, root: str) -> DataFrame:
+    return trends.customer_churn(read_table(spark, root, ORDERS), read_table(spark, root, CUSTOMERS))

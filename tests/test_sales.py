@@ -24,6 +24,7 @@ CASES = [
     (sales.cohort_retention, kpi.COHORT_RETENTION_SQL),
     (sales.retention_matrix, kpi.RETENTION_MATRIX_SQL),
     (sales.cohort_ltv, kpi.COHORT_LTV_SQL),
+    (sales.new_vs_returning_people, kpi.NEW_VS_RETURNING_PEOPLE_SQL),
 ]
 
 
