@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.expr import FLOATING_TYPES, INTEGRAL_TYPES, is_numeric_type, percent_of, type_name
+from marketlens.functions.ordering import first_n_per_group
 from marketlens.operators.quality import catalog_profile, union_all
 
 INT_RANGES = (
@@ -53,10 +54,9 @@ def repetitive_columns(catalog: dict[str, DataFrame], ratio: float = 0.1, top: i
     if not parts:
         return _empty(_spark(catalog), "table_name string, column_name string, distinct_ratio double, top_values array<string>")
     counts = union_all(parts).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("table_name", "column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    topped = counts.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= top)
+    topped = first_n_per_group(counts, ["table_name", "column_name"], [F.col("n").desc(), F.col("value").asc()], top)
     lists = topped.groupBy("table_name", "column_name").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rk", "value"))), lambda s: s["value"]).alias("top_values")
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "value"))), lambda s: s["value"]).alias("top_values")
     )
     return chosen.join(lists, ["table_name", "column_name"], "left").select(
         "table_name", "column_name", "distinct_ratio", F.coalesce("top_values", F.array().cast("array<string>")).alias("top_values")
@@ -284,11 +284,10 @@ def _orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: st
 
 def _first_values(df: DataFrame, group: str, value: str, n: int, as_text: bool) -> DataFrame:
     """Up to ``n`` smallest values per group, in order."""
-    w = Window.partitionBy(group).orderBy(F.col(value).asc())
-    first = df.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= n)
+    first = first_n_per_group(df.select(group, value), [group], [F.col(value).asc()], n)
     v = F.col(value).cast("string") if as_text else F.col(value)
     return first.groupBy(group).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct(F.col("_rk"), v.alias("v")))), lambda s: s["v"]).alias("samples")
+        F.transform(F.array_sort(F.collect_list(F.struct(F.col("rank"), v.alias("v")))), lambda s: s["v"]).alias("samples")
     )
 
 
