@@ -41,3 +41,27 @@ def register_views(catalog: dict[str, DataFrame]) -> None:
     """Expose every table of the catalog to ``spark.sql`` under its name."""
     for name, df in catalog.items():
         df.createOrReplaceTempView(name)
+
+
+# Known spellings of columns in raw exports and their canonical names.
+COLUMN_ALIASES = {
+    "product_name_lenght": "product_name_length",
+    "product_description_lenght": "product_description_length",
+    "lat": "latitude",
+    "lng": "longitude",
+    "geolocation_lat": "latitude",
+    "geolocation_lng": "longitude",
+    "geolocation_zip_code_prefix": "zip_code_prefix",
+    "geolocation_city": "city",
+    "geolocation_state": "state",
+}
+
+
+def conform_columns(df: DataFrame, aliases: dict[str, str] | None = None, required: tuple[str, ...] = ()) -> DataFrame:
+    """Rename known spellings to canonical names; fail when a required column is absent afterwards."""
+    mapping = {k: v for k, v in (COLUMN_ALIASES if aliases is None else aliases).items() if k in df.columns}
+    out = df.withColumnsRenamed(mapping) if mapping else df
+    missing = [c for c in required if c not in out.columns]
+    if missing:
+        raise ValueError(f"required columns missing: {missing}")
+    return out

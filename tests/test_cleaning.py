@@ -59,3 +59,13 @@ def test_group_median_only_for_category(spark):
     cleaned, _ = cleaning.products_clean(products, translation)
     got = {r.product_id: r.product_weight_g for r in cleaned.collect()}
     assert got == {"a": 100.0, "b": 200.0, "c": 150.0, "d": None}
+
+
+def test_conform_columns(spark):
+    from marketlens.sources.catalog import conform_columns
+
+    df = spark.createDataFrame([(1, 2.0, 3.0)], "geolocation_zip_code_prefix int, geolocation_lat double, geolocation_lng double")
+    out = conform_columns(df, required=("zip_code_prefix", "latitude"))
+    assert out.columns == ["zip_code_prefix", "latitude", "longitude"]
+    with pytest.raises(ValueError):
+        conform_columns(df, required=("city",))
