@@ -35,8 +35,8 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _cell(df: DataFrame, name: str) -> Column:
-    return nan_to_null(F.col(name), df.schema[name].dataType)
+def _cell(f: T.StructField) -> Column:
+    return nan_to_null(F.col(f.name), f.dataType)
 
 
 def table_profile(df: DataFrame, table_name: str, approx: bool = False, rsd: float = 0.02) -> DataFrame:
@@ -45,9 +45,10 @@ def table_profile(df: DataFrame, table_name: str, approx: bool = False, rsd: flo
     A floating NaN counts as missing. With ``approx`` the distinct count is a
     HyperLogLog++ estimate with relative standard deviation ``rsd``.
     """
+    fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
-        c = _cell(df, f.name)
+    for i, f in enumerate(fields):
+        c = _cell(f)
         distinct = F.approx_count_distinct(c, rsd) if approx else F.count_distinct(c)
         aggs += [F.count(c).alias(f"_nn{i}"), distinct.alias(f"_d{i}")]
     wide = df.agg(*aggs)
@@ -58,7 +59,7 @@ def table_profile(df: DataFrame, table_name: str, approx: bool = False, rsd: flo
             F.col(f"_nn{i}").alias("non_null_count"),
             F.col(f"_d{i}").cast("long").alias("distinct_count"),
         )
-        for i, f in enumerate(df.schema.fields)
+        for i, f in enumerate(fields)
     ]
     long = wide.select(F.col("_rows").alias("table_rows"), F.inline(F.array(*rows)))
     return long.select(
@@ -99,8 +100,11 @@ def missing_values(catalog: dict[str, DataFrame], profile: DataFrame | None = No
     p = profile if profile is not None else catalog_profile(catalog)
     out = p.filter(F.col("null_count") > 0).withColumn("null_percent", percent_of("null_count", "table_rows"))
     out = out.withColumn("severity", severity(F.col("null_percent")))
-    return out.orderBy(_severity_rank(), F.col("null_percent").desc(), "table_name", "column_name").select(
-        "table_name", "column_name", "data_type", "table_rows", "null_count", "null_percent", "severity"
+    # One row per column: sorted in a single partition, which needs no sampling pass over the profile.
+    return (
+        out.coalesce(1)
+        .sortWithinPartitions(_severity_rank(), F.col("null_percent").desc(), "table_name", "column_name")
+        .select("table_name", "column_name", "data_type", "table_rows", "null_count", "null_percent", "severity")
     )
 
 
@@ -219,7 +223,7 @@ def numeric_values(catalog: dict[str, DataFrame]) -> DataFrame:
         if not fields:
             continue
         stacked = F.array(
-            *[F.struct(F.lit(f.name).alias("column_name"), _cell(df, f.name).cast("double").alias("v")) for f in fields]
+            *[F.struct(F.lit(f.name).alias("column_name"), _cell(f).cast("double").alias("v")) for f in fields]
         )
         parts.append(df.select(F.lit(name).alias("table_name"), F.inline(stacked)).filter(F.col("v").isNotNull()))
     return union_all(parts)

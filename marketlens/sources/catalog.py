@@ -28,8 +28,17 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of the catalog under ``root`` (``<root>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(root, name))
+    """One table of the catalog under ``root`` (``<root>/<name>.parquet``).
+
+    Known tables are read with their declared schema, which saves opening
+    every file footer to infer it; other tables take the schema of their files.
+    """
+    from marketlens.sources.schemas import RAW_SCHEMAS
+
+    reader = spark.read
+    if name in RAW_SCHEMAS:
+        reader = reader.schema(RAW_SCHEMAS[name])
+    return reader.parquet(table_path(root, name))
 
 
 def load_catalog(spark: SparkSession, root: str, names: tuple[str, ...] = TABLES) -> dict[str, DataFrame]:
