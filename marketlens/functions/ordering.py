@@ -87,13 +87,6 @@ def ntile_of(position: str | Column, total: str | Column, tiles: int) -> Column:
     return F.when(p <= big, F.floor((p - 1) / (q + 1)) + 1).otherwise(r + F.floor((p - 1 - big) / q) + 1).cast("int")
 
 
-def with_ntile(df: DataFrame, order: Sequence[Column], tiles: int, out: str, buckets: int | None = None) -> DataFrame:
-    """Add ``out`` = ntile(tiles) over ``order`` across all rows, computed distributed."""
-    pos = with_position(df, order, position="_pos", buckets=buckets)
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    return pos.crossJoin(F.broadcast(total)).withColumn(out, ntile_of("_pos", "_total", tiles)).drop("_pos", "_total")
-
-
 def with_ntiles(
     df: DataFrame,
     key: str,
@@ -121,15 +114,20 @@ def with_ntiles(
             for i, (col, desc) in enumerate(measures.values())
         ]
     )
-    long = df.select(F.col(key), F.inline(stacked))
+    # The input's columns ride along with each stacked copy, so the input is
+    # computed once (inside the checkpoint) and never joined back.
+    long = df.select(*df.columns, F.inline(stacked))
     order = [F.col("_score").asc(), F.col("_v").asc_nulls_first(), F.col(key).asc()]
     pos = with_position(long, order, position="_pos", buckets=buckets)
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    total = pos.agg((F.count(F.lit(1)) / len(names)).cast("long").alias("_total"))
     scored = pos.crossJoin(F.broadcast(total)).withColumn(
         "_tile", ntile_of(F.col("_pos") - F.col("_score") * F.col("_total"), F.col("_total"), tiles)
     )
-    wide = scored.groupBy(key).agg(*[F.max(F.when(F.col("_score") == i, F.col("_tile"))).alias(n) for i, n in enumerate(names)])
-    return df.join(wide, key)
+    others = [c for c in df.columns if c != key]
+    return scored.groupBy(key).agg(
+        *[F.first(c).alias(c) for c in others],
+        *[F.max(F.when(F.col("_score") == i, F.col("_tile"))).alias(n) for i, n in enumerate(names)],
+    ).select(*df.columns, *names)
 
 
 def first_n_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], n: int, buckets: int | None = None) -> DataFrame:
