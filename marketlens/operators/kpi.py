@@ -124,6 +124,26 @@ def revenue_yoy(orders: DataFrame, items: DataFrame) -> DataFrame:
     ).withColumn("yoy_growth_percent", decimal_growth_percent("monthly_revenue", "prev_year_revenue"))
 
 
+def revenue_yoy_calendar(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Monthly revenue against the same calendar month one year earlier (null when that month had no sales).
+
+    A self-join of the monthly table on month minus twelve months, so a month
+    without sales does not shift the comparison as the row-based form does.
+    """
+    monthly = revenue_monthly(orders, items)
+    prev = monthly.select(F.add_months("month", 12).alias("month"), F.col("revenue").alias("prev_year_revenue"))
+    return (
+        monthly.join(prev, "month", "left")
+        .select(
+            F.year("month").cast("int").alias("year"),
+            F.month("month").cast("int").alias("month"),
+            F.col("revenue").alias("monthly_revenue"),
+            "prev_year_revenue",
+        )
+        .withColumn("yoy_growth_percent", decimal_growth_percent("monthly_revenue", "prev_year_revenue"))
+    )
+
+
 def revenue_mom(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Monthly revenue against the previous calendar month (null when that month had no sales)."""
     monthly = revenue_monthly(orders, items)
@@ -534,3 +554,12 @@ SELECT customer_type, customer_count,
        CAST(ROUND(CAST(customer_count AS DECIMAL(38,10)) * 100 / SUM(customer_count) OVER (), 2) AS DOUBLE) AS percentage
 FROM t
 """
+
+REVENUE_YOY_CALENDAR_SQL = f"""
+WITH m AS ({SOLD_REVENUE_BY_MONTH_SQL})
+SELECT CAST(YEAR(m.month) AS INTEGER) AS year, CAST(MONTH(m.month) AS INTEGER) AS month, m.revenue AS monthly_revenue,
+       p.revenue AS prev_year_revenue,
+       CASE WHEN p.revenue IS NULL OR p.revenue = 0 THEN NULL
+            ELSE CAST(ROUND(CAST(m.revenue - p.revenue AS DECIMAL(38,10)) * 100 / p.revenue, 2) AS DOUBLE) END AS yoy_growth_percent
+FROM m LEFT JOIN m p ON p.month = m.month - INTERVAL 12 MONTH
+"""

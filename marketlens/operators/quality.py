@@ -300,17 +300,36 @@ def quality_summary(catalog: dict[str, DataFrame], profile: DataFrame | None = N
     )
 
 
-def cleaning_recommendations(catalog: dict[str, DataFrame], outlier_share: float = 5.0, k: float = 1.5) -> DataFrame:
-    """Graded recommendations from null shares, duplicate rows and outlier shares."""
+def cleaning_recommendations(
+    catalog: dict[str, DataFrame], outlier_share: float = 5.0, k: float = 1.5, policy: str = "script"
+) -> DataFrame:
+    """Graded recommendations from null shares, duplicate rows and outlier shares.
+
+    ``policy='script'`` grades nulls above 50% drop_column/HIGH, above 20%
+    impute_or_drop_rows/HIGH, above 5% impute/MEDIUM, else impute/LOW, and adds
+    outlier findings. ``policy='notebook'`` is the exploratory variant: above 50%
+    HIGH, above 20% MEDIUM, below 5% impute/LOW, between 5% and 20% review/MEDIUM,
+    and no outlier rule.
+    """
     missing = missing_values(catalog)
     pct = F.col("null_percent")
+    if policy == "notebook":
+        action = (
+            F.when(pct > 50, "drop_column").when(pct > 20, "impute_or_drop_rows").when(pct < 5, "impute").otherwise("review")
+        )
+        priority = F.when(pct > 50, "HIGH").when(pct > 20, "MEDIUM").when(pct < 5, "LOW").otherwise("MEDIUM")
+    elif policy == "script":
+        action = F.when(pct > 50, "drop_column").when(pct > 20, "impute_or_drop_rows").otherwise("impute")
+        priority = F.when(pct > 20, "HIGH").when(pct > 5, "MEDIUM").otherwise("LOW")
+    else:
+        raise ValueError(f"unknown policy {policy!r}")
     m = missing.select(
         "table_name",
         "column_name",
         F.lit("missing").alias("issue"),
         pct.alias("metric"),
-        F.when(pct > 50, "drop_column").when(pct > 20, "impute_or_drop_rows").otherwise("impute").alias("action"),
-        F.when(pct > 20, "HIGH").when(pct > 5, "MEDIUM").otherwise("LOW").alias("priority"),
+        action.alias("action"),
+        priority.alias("priority"),
     )
     d = duplicate_rows(catalog).select(
         "table_name",
@@ -320,6 +339,8 @@ def cleaning_recommendations(catalog: dict[str, DataFrame], outlier_share: float
         F.lit("remove_duplicates").alias("action"),
         F.lit("MEDIUM").alias("priority"),
     )
+    if policy == "notebook":
+        return m.unionByName(d)
     o = (
         iqr_outlier_stats(catalog, k)
         .filter(F.col("outlier_count") * 100 > F.col("_n") * outlier_share)

@@ -37,6 +37,10 @@ def revenue_yoy(spark: SparkSession, root: str) -> DataFrame:
     return kpi.revenue_yoy(*_orders_items(spark, root))
 
 
+def revenue_yoy_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.revenue_yoy_calendar(*_orders_items(spark, root))
+
+
 def revenue_mom(spark: SparkSession, root: str) -> DataFrame:
     return kpi.revenue_mom(*_orders_items(spark, root))
 

@@ -86,3 +86,16 @@ def test_iqr_example(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (10,)], "x int")
     r = quality.iqr_outlier_stats({"t": df}).collect()[0]
     assert (r.q1, r.q3, r.lower_fence, r.upper_fence, r.outlier_count) == (1.75, 4.75, -2.75, 9.25, 1)
+
+
+def test_notebook_policy_grades(spark):
+    df = spark.createDataFrame([(i,) for i in range(100)], "i int")
+    catalog = {f"t{k}": df.select(F.when(F.col("i") >= k, F.col("i")).alias("x")) for k in (4, 10, 30, 60)}
+    recs = quality.cleaning_recommendations(catalog, policy="notebook").filter("issue = 'missing'")
+    got = {r.table_name: (r.action, r.priority) for r in recs.collect()}
+    assert got == {
+        "t4": ("impute", "LOW"),
+        "t10": ("review", "MEDIUM"),
+        "t30": ("impute_or_drop_rows", "MEDIUM"),
+        "t60": ("drop_column", "HIGH"),
+    }

@@ -25,6 +25,7 @@ CASES = [
     (sales.retention_matrix, kpi.RETENTION_MATRIX_SQL),
     (sales.cohort_ltv, kpi.COHORT_LTV_SQL),
     (sales.new_vs_returning_people, kpi.NEW_VS_RETURNING_PEOPLE_SQL),
+    (sales.revenue_yoy_calendar, kpi.REVENUE_YOY_CALENDAR_SQL),
 ]
 
 
