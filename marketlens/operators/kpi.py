@@ -563,3 +563,19 @@ SELECT CAST(YEAR(m.month) AS INTEGER) AS year, CAST(MONTH(m.month) AS INTEGER) A
             ELSE CAST(ROUND(CAST(m.revenue - p.revenue AS DECIMAL(38,10)) * 100 / p.revenue, 2) AS DOUBLE) END AS yoy_growth_percent
 FROM m LEFT JOIN m p ON p.month = m.month - INTERVAL 12 MONTH
 """
+
+# The same reports keyed by the person: orders take their customer's
+# customer_unique_id in place of the per-order customer id.
+_PEOPLE_ORDERS = """o AS (SELECT d.* REPLACE (cu.customer_unique_id AS customer_id)
+           FROM (SELECT DISTINCT * FROM shop_orders) d
+           JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM shop_customers) cu ON cu.customer_id = d.customer_id)"""
+_DISTINCT_ORDERS = "o AS (SELECT DISTINCT * FROM shop_orders)"
+
+RFM_SEGMENTS_PEOPLE_SQL = f"""
+SELECT customer_id AS customer_unique_id, * EXCLUDE (customer_id)
+FROM ({RFM_SEGMENTS_SQL.replace(_DISTINCT_ORDERS, _PEOPLE_ORDERS)})
+"""
+
+COHORT_RETENTION_PEOPLE_SQL = COHORT_RETENTION_SQL.replace(_DISTINCT_ORDERS, _PEOPLE_ORDERS)
+
+COHORT_LTV_PEOPLE_SQL = COHORT_LTV_SQL.replace(_DISTINCT_ORDERS, _PEOPLE_ORDERS)

@@ -102,3 +102,18 @@ def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_churn(spark: SparkSession, root: str) -> DataFrame:
     return trends.customer_churn(read_table(spark, root, ORDERS), read_table(spark, root, CUSTOMERS))
+
+
+def rfm_segments_people(spark: SparkSession, root: str) -> DataFrame:
+    """RFM top spenders keyed by the person (customer_unique_id)."""
+    return kpi.rfm_segments(*_orders_items(spark, root), key="customer_unique_id", customers=read_table(spark, root, CUSTOMERS))
+
+
+def cohort_retention_people(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort retention keyed by the person (customer_unique_id)."""
+    return kpi.cohort_retention(read_table(spark, root, ORDERS), "customer_unique_id", read_table(spark, root, CUSTOMERS))
+
+
+def cohort_ltv_people(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort lifetime value keyed by the person (customer_unique_id)."""
+    return kpi.cohort_ltv(*_orders_items(spark, root), key="customer_unique_id", customers=read_table(spark, root, CUSTOMERS))

@@ -26,6 +26,9 @@ CASES = [
     (sales.cohort_ltv, kpi.COHORT_LTV_SQL),
     (sales.new_vs_returning_people, kpi.NEW_VS_RETURNING_PEOPLE_SQL),
     (sales.revenue_yoy_calendar, kpi.REVENUE_YOY_CALENDAR_SQL),
+    (sales.rfm_segments_people, kpi.RFM_SEGMENTS_PEOPLE_SQL),
+    (sales.cohort_retention_people, kpi.COHORT_RETENTION_PEOPLE_SQL),
+    (sales.cohort_ltv_people, kpi.COHORT_LTV_PEOPLE_SQL),
 ]
 
 
