@@ -36,6 +36,19 @@ def test_dependency_example(spark):
     assert discovery.functional_dependencies({"t": broken}).count() == 0
 
 
-def test_schema_report_has_every_section(spark, sf001):
-    sections = {r.section for r in jobs.schema_discovery_report(spark, sf001).select("section").distinct().collect()}
-    assert {"table_structure", "candidate_keys", "functional_dependencies", "foreign_keys", "constraints"} <= sections
+def test_schema_report_sections_hold_every_finding(spark, sf001):
+    report = jobs.schema_discovery_report(spark, sf001)
+    counts = {r.section: r["count"] for r in report.groupBy("section").count().collect()}
+    expected = {
+        "table_structure": jobs.table_structure,
+        "candidate_keys": jobs.candidate_keys,
+        "functional_dependencies": jobs.functional_dependencies,
+        "foreign_keys": jobs.foreign_key_discovery,
+        "constraints": jobs.infer_constraints,
+        "selectivity": jobs.column_selectivity,
+        "type_narrowing": jobs.type_narrowing,
+        "referential_integrity": jobs.referential_integrity,
+        "hot_join_keys": jobs.hot_join_keys,
+    }
+    for section, job in expected.items():
+        assert counts.get(section, 0) == job(spark, sf001).count(), section
