@@ -102,6 +102,36 @@ def products_clean(
     return translate_categories(cleaned, translation), medians
 
 
+def products_removed(products: DataFrame, blocklist: Iterable[str] = ()) -> DataFrame:
+    """The product rows cleaning removes, with the reason and how many copies went.
+
+    Blocked ids are removed whole; an exactly repeated row keeps one copy, so
+    ``removed_copies`` is its count minus one.
+    """
+    blocked = list(blocklist)
+    filled = products.fillna({"product_category_name": UNKNOWN_CATEGORY})
+    parts = []
+    if blocked:
+        parts.append(
+            filled.filter(F.col("product_id").isin(*blocked))
+            .groupBy(*filled.columns)
+            .agg(F.count(F.lit(1)).alias("removed_copies"))
+            .withColumn("reason", F.lit("blocked_id"))
+        )
+        filled = filled.filter(~F.col("product_id").isin(*blocked))
+    repeats = (
+        filled.groupBy(*filled.columns)
+        .agg((F.count(F.lit(1)) - 1).alias("removed_copies"))
+        .filter(F.col("removed_copies") > 0)
+        .withColumn("reason", F.lit("exact_repeat"))
+    )
+    parts.append(repeats)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def reviews_clean(reviews: DataFrame) -> DataFrame:
     """Empty comments become 'no comment', exact repeats go, one row is kept per review id."""
     filled = reviews.fillna({"review_comment_title": NO_COMMENT, "review_comment_message": NO_COMMENT})

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import cleaning, finance, geo, kpi, quality
+from marketlens.operators import cleaning, customers, finance, geo, kpi, quality
 from marketlens.session import scratch_path
 from marketlens.sources import sql as sql_source
 from marketlens.sources.catalog import (
@@ -19,6 +19,7 @@ from marketlens.sources.catalog import (
     PRODUCTS,
     REVIEWS,
     SELLERS,
+    TABLES,
     TRANSLATION,
     load_catalog,
     read_table,
@@ -76,7 +77,9 @@ def raw_to_warehouse(spark: SparkSession, root: str, out_root: str | None = None
     Stages: profile (quality reports on the raw tables), clean (products and
     reviews), geography (zip reference, customers, sellers), finance
     (orders, items, payments), load (the seven warehouse tables) and reports
-    (KPIs over the warehouse). A stage records completion only after all its
+    (KPIs over the warehouse), then exports (CSV exports of order intervals,
+    payment ranks and payment details; the reconciliation, seller anomaly,
+    standardised and de-duplicated tables; the removed product rows). A stage records completion only after all its
     outputs are written; a rerun with the same ``out_root`` skips completed
     stages and overwrites the outputs of an interrupted one, so a stop at any
     point loses nothing and duplicates nothing. ``stop_after`` ends the run
@@ -125,6 +128,23 @@ def raw_to_warehouse(spark: SparkSession, root: str, out_root: str | None = None
         table_sink(kpi.headline_metrics(orders, items), f"{reports}/headline_metrics")
         table_sink(kpi.cohort_retention(orders), f"{reports}/cohort_retention")
 
+    def stage_exports() -> None:
+        raw = load_catalog(spark, root)
+        orders, items, payments, people = raw[ORDERS], raw[ITEMS], raw[PAYMENTS], raw[CUSTOMERS]
+        exports = f"{out}/exports"
+        table_sink(customers.order_intervals(orders, people), f"{exports}/order_intervals", fmt="csv")
+        table_sink(customers.customer_payment_rank(payments, orders, people), f"{exports}/customer_payment_rank", fmt="csv")
+        table_sink(customers.order_payment_details(payments, orders, people), f"{exports}/order_payment_details", fmt="csv")
+        table_sink(finance.order_reconciliation(orders, items, payments), f"{curated}/order_reconciliation")
+        zip_ref = spark.read.parquet(f"{curated}/zip_reference")
+        table_sink(geo.seller_city_anomalies(raw[SELLERS], zip_ref), f"{curated}/seller_city_anomalies")
+        table_sink(geo.customer_city_standardize(people, zip_ref), f"{curated}/customers_standardized")
+        table_sink(geo.seller_city_standardize(raw[SELLERS], zip_ref), f"{curated}/sellers_standardized")
+        table_sink(cleaning.translate_categories(raw[PRODUCTS], raw[TRANSLATION]), f"{curated}/products_translated")
+        table_sink(cleaning.products_removed(raw[PRODUCTS]), f"{reports}/products_removed")
+        for name, table in cleaning.deduplicated(raw).items():
+            table_sink(table, f"{curated}/deduplicated/{name}")
+
     stages = [
         ("profile", stage_profile),
         ("clean", stage_clean),
@@ -132,6 +152,7 @@ def raw_to_warehouse(spark: SparkSession, root: str, out_root: str | None = None
         ("finance", stage_finance),
         ("load", stage_load),
         ("reports", stage_reports),
+        ("exports", stage_exports),
     ]
     for name, run in stages:
         marker = f"{out}/_stages/{name}"
@@ -148,14 +169,26 @@ def raw_to_warehouse(spark: SparkSession, root: str, out_root: str | None = None
 def written_outputs(spark: SparkSession, out: str) -> DataFrame:
     """Rows of every table written below ``out`` (curated, warehouse and reports)."""
     groups = {
-        "curated": ("products", "reviews", "zip_reference", "customers", "sellers", "orders", "order_items", "payments"),
+        "curated": (
+            "products", "reviews", "zip_reference", "customers", "sellers", "orders", "order_items", "payments",
+            "order_reconciliation", "seller_city_anomalies", "customers_standardized", "sellers_standardized",
+            "products_translated", *[f"deduplicated/{t}" for t in TABLES],
+        ),
         "warehouse": ("orders", "order_items", "payments", "reviews", "customers", "sellers", "products"),
         "reports": (
             "missing_values", "duplicate_rows", "quality_summary", "cleaning_recommendations", "date_consistency",
             "product_medians", "financial_cleaning", "constraint_check", "revenue_monthly", "headline_metrics", "cohort_retention",
+            "products_removed",
         ),
     }
     parts = []
+    csv_exports = ("order_intervals", "customer_payment_rank", "order_payment_details")
+    for n in csv_exports:
+        try:
+            df = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(f"{out}/exports/{n}")
+        except Exception:
+            continue
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("exports").alias("layer"), F.lit(n).alias("table_name"), "row_count"))
     for layer, names in groups.items():
         for n in names:
             try:

@@ -69,3 +69,14 @@ def test_conform_columns(spark):
     assert out.columns == ["zip_code_prefix", "latitude", "longitude"]
     with pytest.raises(ValueError):
         conform_columns(df, required=("city",))
+
+
+def test_products_removed_records_blocked_and_repeated_rows(spark):
+    schema = (
+        "product_id string, product_category_name string, product_name_lenght int, product_description_lenght int, "
+        "product_photos_qty int, product_weight_g int, product_length_cm int, product_height_cm int, product_width_cm int"
+    )
+    row = ("a", None, 1, 1, 1, 1, 1, 1, 1)
+    products = spark.createDataFrame([row, row, row, ("b",) + row[1:], ("c",) + row[1:]], schema)
+    got = {(r.product_id, r.reason): r.removed_copies for r in cleaning.products_removed(products, ["b"]).collect()}
+    assert got == {("a", "exact_repeat"): 2, ("b", "blocked_id"): 1}

@@ -52,3 +52,16 @@ def test_raw_to_warehouse_resumes_after_a_stop(spark):
     assert ("warehouse", "orders") in fresh and ("reports", "revenue_monthly") in fresh
     again = {(r.layer, r.table_name): r.row_count for r in jobs.raw_to_warehouse(spark, root, stopped).collect()}
     assert again == fresh
+
+
+def test_exports_round_trip(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = tempfile.mkdtemp(prefix="flow-test-")
+    written = {(r.layer, r.table_name): r.row_count for r in jobs.raw_to_warehouse(spark, root, out).collect()}
+    assert written[("exports", "order_intervals")] == jobs.curated_tables(spark, root)["orders"].sparkSession.read.parquet(
+        f"{root}/shop_orders.parquet"
+    ).join(spark.read.parquet(f"{root}/shop_customers.parquet").select("customer_id").distinct(), "customer_id").select("order_id").distinct().count()
+    ranks = spark.read.option("header", "true").csv(f"{out}/exports/customer_payment_rank")
+    assert ranks.columns == ["customer_unique_id", "total_payment", "payment_rank"]
+    dedup = spark.read.parquet(f"{out}/curated/deduplicated/shop_orders")
+    assert dedup.count() == spark.read.parquet(f"{root}/shop_orders.parquet").distinct().count()
