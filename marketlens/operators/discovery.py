@@ -406,6 +406,50 @@ def table_structure(catalog: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def fact_table_keys(catalog: dict[str, DataFrame], id_part: str = "id") -> DataFrame:
+    """For each fact table, whether its first two id columns and first date column identify every row.
+
+    The composite key a fact table is usually given is checked against the
+    data rather than assumed; nulls count as values.
+    """
+    parts = []
+    for name, df in catalog.items():
+        if table_kind(name) != "fact":
+            continue
+        fields = df.schema.fields
+        ids = [f.name for f in fields if id_part in f.name.lower()][:2]
+        dates = [f.name for f in fields if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType, T.DateType))][:1]
+        if len(ids) < 2 or not dates:
+            continue
+        cols = [*ids, *dates]
+        distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).agg(
+            F.count(F.lit(1)).alias("distinct_keys"), F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows")
+        )
+        parts.append(
+            distinct.select(
+                F.lit(name).alias("table_name"),
+                F.lit(",".join(cols)).alias("columns"),
+                "rows",
+                "distinct_keys",
+                (F.col("distinct_keys") == F.col("rows")).alias("holds"),
+            )
+        )
+    if not parts:
+        return _empty(_spark(catalog), "table_name string, columns string, rows bigint, distinct_keys bigint, holds boolean")
+    return union_all(parts)
+
+
+def date_status_pairs(catalog: dict[str, DataFrame]) -> DataFrame:
+    """Per table, every (date column, status column) pair: the usual composite lookup for time-window filters."""
+    rows = []
+    for name, df in catalog.items():
+        names = [c for c in df.columns]
+        dates = [c for c in names if "date" in c.lower() or "timestamp" in c.lower()]
+        statuses = [c for c in names if "status" in c.lower()]
+        rows += [(name, d, st) for d in dates for st in statuses]
+    return _spark(catalog).createDataFrame(rows, "table_name string, date_column string, status_column string")
+
+
 def schema_findings(catalog: dict[str, DataFrame], zip_ref: DataFrame, children: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """The schema findings document in long form: one row per finding with its section and a JSON detail."""
 
@@ -425,6 +469,8 @@ def schema_findings(catalog: dict[str, DataFrame], zip_ref: DataFrame, children:
         section("splittable_columns", splittable_columns(catalog), "table_name", F.col("column_name")),
         section("referential_integrity", referential_integrity(children, zip_ref), None, F.col("child_table")),
         section("hot_join_keys", hot_join_keys(children, zip_ref), None, F.concat_ws(":", "entity", F.col("rank").cast("string"))),
+        section("fact_keys", fact_table_keys(catalog), "table_name", F.col("columns")),
+        section("date_status_pairs", date_status_pairs(catalog), "table_name", F.concat_ws("+", "date_column", "status_column")),
     ]
     return union_all(parts)
 

@@ -52,3 +52,27 @@ def test_schema_report_sections_hold_every_finding(spark, sf001):
     }
     for section, job in expected.items():
         assert counts.get(section, 0) == job(spark, sf001).count(), section
+
+
+def test_fact_keys_checked_against_data(spark, sf001):
+    import duckdb
+
+    from marketlens.sources.catalog import load_catalog
+
+    got = {r.table_name: r for r in discovery.fact_table_keys(load_catalog(spark, sf001)).collect()}
+    assert set(got) == {"shop_orders", "shop_order_items", "shop_reviews"}
+    con = duckdb.connect()
+    for t, r in got.items():
+        cols = r.columns
+        n, d = con.execute(
+            f"SELECT (SELECT COUNT(*) FROM '{sf001}/{t}.parquet'), (SELECT COUNT(*) FROM (SELECT DISTINCT {cols} FROM '{sf001}/{t}.parquet'))"
+        ).fetchall()[0]
+        assert (r.rows, r.distinct_keys, r.holds) == (n, d, n == d)
+
+
+def test_date_status_pairs(spark, sf001):
+    from marketlens.sources.catalog import load_catalog
+
+    pairs = {(r.table_name, r.date_column) for r in discovery.date_status_pairs(load_catalog(spark, sf001)).collect()}
+    assert ("shop_orders", "order_purchase_timestamp") in pairs
+    assert all(t == "shop_orders" for t, _ in pairs)
