@@ -9,8 +9,8 @@ from marketlens.functions.expr import flag, fractional_days_between
 from marketlens.operators.kpi import unique_orders
 
 # Categories of goods without a physical size, by their catalogue name. The
-# names are English while the catalogue column is Portuguese, as in the
-# original rule, so the list is an argument.
+# names are English while the catalogue column is Portuguese, so most never
+# match; the list is an argument.
 DIGITAL_CATEGORIES = (
     "cds_dvds_musicals",
     "dvds_blu_ray",

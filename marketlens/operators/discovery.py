@@ -189,7 +189,7 @@ def type_narrowing(catalog: dict[str, DataFrame], category_ratio: float = 0.5) -
 
 
 def hot_join_keys(children: dict[str, tuple[DataFrame, str]], zip_ref: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` most frequent keys of each child, and whether the reference holds them (any state)."""
+    """The ``n`` most frequent keys of each child, and whether the zip reference holds them (any state)."""
     ref_keys = zip_ref.select(F.col("zip_code_prefix").alias("_k")).distinct().withColumn("in_reference", F.lit(True))
     parts = []
     for entity, (df, col) in children.items():

@@ -3,7 +3,7 @@
 The zip reference has one row per (zip prefix, state). It is built with one
 aggregation whose partial (map-side) step collapses the coordinate samples of
 a very frequent zip prefix before the shuffle. Customers and sellers are
-matched to it with a left join on (zip prefix, state); the reference is small
+matched to it with a left join on (zip prefix, state); the zip reference is small
 after aggregation, so adaptive execution broadcasts it once its measured size
 is below the broadcast threshold, and falls back to a sort-merge join when it
 is not.

@@ -109,7 +109,7 @@ def revenue_yearly(orders: DataFrame, items: DataFrame) -> DataFrame:
 def revenue_yoy(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Monthly revenue against the value twelve listed months earlier.
 
-    The comparison is by row, as in the dashboard it reproduces: after a
+    The comparison is by row, as the dashboard panel defines it: after a
     month without sales the twelfth row back is not the same calendar month
     a year before. The monthly table has one row per month, so the window over
     it is small.
