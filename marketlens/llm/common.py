@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +55,15 @@ def ship_library(spark: SparkSession) -> None:
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents table below ``root``."""
     return spark.read.parquet(f"{root}/documents.parquet")
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 4_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Consecutive rows whose texts together stay below ``most_bytes`` (one row at least), and these texts, null as empty."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(sizes, dtype=np.int64) // most_bytes
+        starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
+        for start, end in zip(starts, starts[1:]):
+            if end > start:
+                rows = batch.slice(start, end - start)
+                yield rows, [t or "" for t in rows.column(column).to_pylist()]

@@ -113,7 +113,7 @@ def language_references(docs: DataFrame, max_languages: int = MAX_LANGUAGES) ->
     )
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count"), "word"))
     common = (
-        counts.where("key is not null").select("key", "word", "count").withColumn("r", rank).where(F.col("r") <= COMMON_WORDS)
+        counts.select("key", "word", "count").withColumn("r", rank).where(F.col("r") <= COMMON_WORDS)
         .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("r", "word", "count"))).alias("w"))
     )
     shares = let(F.transform("w.count", lambda c: c / F.col("total")), lambda s: F.concat(s, F.array(1 - _sum(s))))
