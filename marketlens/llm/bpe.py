@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,8 @@ from marketlens.llm.common import documents, ship_library, text_slices
 # How byte-level vocabularies split a text.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # White space and what follows it up to the next white space: no word crosses the border between two of these.
-CHUNK = regex.compile(r"\s*+\S++|\s++")
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -36,7 +40,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 class PrefixEncoder:
-    MOST_CHUNKS, LONGEST_KEPT = 300_000, 64
+    MOST_CHUNKS, LONGEST_KEPT = 700_000, 64
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
@@ -46,7 +50,8 @@ class PrefixEncoder:
         vocabulary = file["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.ids = {raw(t): i for t, i in vocabulary.items() if t not in self.special}
-        self.longest = max(map(len, self.ids))
+        # Every ending of a vocabulary entry, with the entry's id if it is one itself.
+        self.endings = {t[k:]: -1 for t in self.ids for k in range(1, len(t))} | self.ids
         self.bytes_of = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         # Rank of each merge by its two tokens, and the two tokens that made each token.
         self.merges, self.parts = {}, {}
@@ -58,6 +63,7 @@ class PrefixEncoder:
         self.follows: dict[tuple[int, int], bool] = {}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether the text of both tokens is encoded as just these two.
@@ -89,17 +95,18 @@ class PrefixEncoder:
 
     def encode_words(self, words: set[bytes]) -> dict[bytes, list[int]]:
         """Token ids of each word."""
-        ids, follows, out = self.ids, self.may_follow, {}
+        ending, follows, out = self.endings.get, self.may_follow, {}
         last, before = [-1], b""
         for word in sorted(words):
             shared = len(os.path.commonprefix((before, word)))
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    token = ids.get(word[start:end])
-                    if token is not None and (start == 0 or follows(last[start], token)):
-                        last.append(token)
-                        break
+                fitting, start = [], end - 1
+                while start >= 0 and (token := ending(word[start:end])) is not None:
+                    if token >= 0:
+                        fitting.append((start, token))
+                    start -= 1
+                last.append(next(t for s, t in reversed(fitting) if s == 0 or follows(last[s], t)))
             tokens, end = [], len(word)
             while end:
                 tokens.append(last[end])
@@ -108,6 +115,7 @@ class PrefixEncoder:
         return out
 
     def _chunks(self, text: str) -> list[str]:
+        """Pieces that can be encoded one by one."""
         if self.split_special and any(s in text for s in self.special):
             parts = self.split_special.split(text)
             return [c for i, p in enumerate(parts) for c in ([p] if i % 2 else CHUNK.findall(p))]
@@ -116,20 +124,32 @@ class PrefixEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as 32-bit integers."""
         split = [self._chunks(t) for t in texts]
+        found = set().union(*split)
         if len(self.known) > self.MOST_CHUNKS:
-            self.known.clear()
-        self.known |= {s: np.int32(i).tobytes() for s, i in self.special.items()}
-        new = {c: [w.encode() for w in WORD.findall(c)] for c in set().union(*split) - self.known.keys()}
-        encoded = self.encode_words({w for words in new.values() for w in words})
-        for chunk, words in new.items():
-            self.known[chunk] = np.array([i for w in words for i in encoded[w]], np.int32).tobytes()
-        out = [b"".join(map(self.known.__getitem__, x)) for x in split]
-        for chunk in new:
-            if len(chunk) > self.LONGEST_KEPT:
-                del self.known[chunk]
+            self.known = {c: self.known[c] for c in found & self.known.keys()}
+        if len(self.words) > self.MOST_CHUNKS:
+            self.words.clear()
+        known, words = self.known, self.words
+        known.update((s, array("i", [i]).tobytes()) for s, i in self.special.items())
+        new = {c: WORD.findall(c) for c in found - known.keys()}
+        unknown = {w for x in new.values() for w in x} - words.keys()
+        encoded = self.encode_words({w.encode() for w in unknown})
+        words.update((w, array("i", encoded[w.encode()]).tobytes()) for w in unknown)
+        known.update([(c, b"".join(map(words.__getitem__, x))) for c, x in new.items()])
+        out = [b"".join(map(known.__getitem__, x)) for x in split]
+        for held, fresh in ((known, new), (words, unknown)):
+            for piece in fresh:
+                if len(piece) > self.LONGEST_KEPT:
+                    del held[piece]
         return out
 
 
+@cache
+def _encoder(path: str) -> PrefixEncoder:
+    """Kept for the later tasks of the same worker process."""
+    return PrefixEncoder(path)
+
+
 def _vocabulary(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -140,7 +160,7 @@ def encode_texts(docs: DataFrame, text: str = "text", ids: str = "ids", vocabula
     kept = [c for c in docs.columns if c not in (text, ids)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PrefixEncoder(_vocabulary(vocabulary))
+        encoder = _encoder(_vocabulary(vocabulary))
         for rows, texts in text_slices(batches, text, 2_000_000):
             coded = encoder.encode(texts)
             offsets = np.cumsum([0, *(len(x) // 4 for x in coded)], dtype=np.int32)
@@ -157,7 +177,7 @@ def decode_ids(tokens: DataFrame, ids: str = "ids", text: str = "decoded", vocab
     ship_library(tokens.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = PrefixEncoder(_vocabulary(vocabulary)).bytes_of.__getitem__
+        token = _encoder(_vocabulary(vocabulary)).bytes_of.__getitem__
         for rows in batches:
             for start in range(0, len(rows), 256):
                 part = rows.slice(start, 256)

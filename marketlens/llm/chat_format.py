@@ -61,6 +61,10 @@ LAYOUTS = (
 )
 
 
+def _some_filled(records: Column, name: str) -> Column:
+    return F.coalesce(F.exists(records, lambda e: e[name].isNotNull()), F.lit(False))
+
+
 def _filled(schema: T.StructType, paths: set[str]) -> list[tuple[str, Column]]:
     """The known paths that this schema can fill, in a fixed order, each with the test for one record."""
     found = []
@@ -69,7 +73,7 @@ def _filled(schema: T.StructType, paths: set[str]) -> list[tuple[str, Column]]:
         if isinstance(field.dataType, T.ArrayType):
             found.append((f"{name}[]", column.isNotNull()))
             if isinstance(field.dataType.elementType, T.StructType):
-                found += [(f"{name}[].{x}", F.exists(column, lambda e, x=x: e[x].isNotNull())) for x in field.dataType.elementType.names]
+                found += [(f"{name}[].{x}", _some_filled(column, x)) for x in field.dataType.elementType.names]
         else:
             found.append((name, column.isNotNull()))
     return sorted((x for x in found if x[0] in paths), key=lambda x: x[0])

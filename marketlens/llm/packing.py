@@ -13,7 +13,9 @@ from __future__ import annotations
 import math
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,39 +38,54 @@ PIECE = "struct<doc:{key},piece:int,start:bigint,length:bigint,ids_crc32:bigint,
 class WordEncoder:
     """Token ids of texts, for a vocabulary that drops white space, so that every word can be encoded by itself."""
 
-    MOST_WORDS, LONGEST_KEPT = 300_000, 64
+    MOST_WORDS, LONGEST_KEPT = 500_000, 64
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+
+    @staticmethod
+    def _parts(word: str) -> tuple[str, str]:
+        """A word as a stem and the mark after it; the vocabulary cuts there too, and ignores case."""
+        mark = ""
+        if word[-1:] in ".,;:!?" and word[-2:-1].isalpha():
+            word, mark = word[:-1], word[-1]
+        return (word.lower() if word.isascii() and word.isalpha() else word), mark
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         found = set().union(*split)
         if len(self.known) > self.MOST_WORDS:
-            self.known.clear()
-        new = list(found - self.known.keys())
+            self.known = {w: self.known[w] for w in found & self.known.keys()} | {"": b""}
+        known = self.known
+        parts = {w: self._parts(w) for w in found - known.keys()}
+        new = list({x for pair in parts.values() for x in pair} - known.keys())
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(e.ids, "<u4").tobytes()
-        out = [b"".join(map(self.known.__getitem__, x)) for x in split]
-        for word in new:
-            if len(word) > self.LONGEST_KEPT:
-                del self.known[word]
+            known.update(zip(part, [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]))
+        known.update([(w, known[a] + known[b]) for w, (a, b) in parts.items()])
+        out = [b"".join(map(known.__getitem__, x)) for x in split]
+        for word in [w for w in (*parts, *new) if len(w) > self.LONGEST_KEPT]:
+            known.pop(word, None)
         return out
 
 
+@cache
+def _encoder(path: str) -> WordEncoder:
+    """Kept for the later tasks of the same worker process."""
+    return WordEncoder(path)
+
+
 def tokenized_pieces(docs: DataFrame, key: str, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """One item per piece of a document; only documents longer than ``capacity`` have several pieces."""
     ship_library(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        encoder = _encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         for rows, texts in text_slices(batches):
             row, piece, start, length, crc = [], [], [], [], []
             for i, ids in enumerate(encoder.encode(texts)):
