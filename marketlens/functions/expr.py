@@ -83,16 +83,22 @@ def months_between_starts(later: str | Column, earlier: str | Column) -> Column:
     return ((F.year(a) - F.year(b)) * 12 + F.month(a) - F.month(b)).cast("int")
 
 
+def _wall_clock_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970 as the clock shows them, whatever the session's time zone."""
+    t = col_of(ts).cast("timestamp_ntz")
+    of_day = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return F.unix_date(t.cast("date")).cast("long") * 86_400_000_000 + of_day
+
+
 def whole_days_between(start: str | Column, end: str | Column) -> Column:
     """Elapsed 24-hour periods from start to end, rounded down (also when negative)."""
-    micros = F.unix_micros(col_of(end).cast("timestamp")) - F.unix_micros(col_of(start).cast("timestamp"))
+    micros = _wall_clock_micros(end) - _wall_clock_micros(start)
     return F.floor(micros / F.lit(86_400_000_000)).cast("long")
 
 
 def fractional_days_between(start: str | Column, end: str | Column) -> Column:
     """Elapsed time from start to end in fractional days."""
-    micros = F.unix_micros(col_of(end).cast("timestamp")) - F.unix_micros(col_of(start).cast("timestamp"))
-    return micros / F.lit(86_400_000_000.0)
+    return (_wall_clock_micros(end) - _wall_clock_micros(start)) / F.lit(86_400_000_000.0)
 
 
 def type_name(dt: T.DataType) -> str:

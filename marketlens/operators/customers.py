@@ -287,9 +287,9 @@ FROM s
 RANK_DECILES_SQL = f"""
 WITH r AS ({CUSTOMER_PAYMENT_RANK_SQL}),
 e AS (SELECT QUANTILE_CONT(payment_rank, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS q FROM r),
-d AS (SELECT CAST((payment_rank > q[1])::INT + (payment_rank > q[2])::INT + (payment_rank > q[3])::INT
-             + (payment_rank > q[4])::INT + (payment_rank > q[5])::INT + (payment_rank > q[6])::INT
-             + (payment_rank > q[7])::INT + (payment_rank > q[8])::INT + (payment_rank > q[9])::INT AS INTEGER) AS decile,
+d AS (SELECT CAST((payment_rank > ROUND(q[1], 6))::INT + (payment_rank > ROUND(q[2], 6))::INT + (payment_rank > ROUND(q[3], 6))::INT
+             + (payment_rank > ROUND(q[4], 6))::INT + (payment_rank > ROUND(q[5], 6))::INT + (payment_rank > ROUND(q[6], 6))::INT
+             + (payment_rank > ROUND(q[7], 6))::INT + (payment_rank > ROUND(q[8], 6))::INT + (payment_rank > ROUND(q[9], 6))::INT AS INTEGER) AS decile,
              CAST(total_payment AS DOUBLE) AS x
       FROM r, e)
 SELECT decile, COUNT(*) AS people, AVG(x) AS mean, STDDEV_SAMP(x) AS std, MIN(x) AS min,

@@ -198,8 +198,8 @@ def repair_payments(payments: DataFrame) -> DataFrame:
 def estimate_tax(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Per order with items and payments: the positive excess of payments over prices and freight."""
     i = items.groupBy("order_id").agg(
-        F.sum("price").cast("decimal(20,2)").alias("item_subtotal"),
-        F.sum("freight_value").cast("decimal(20,2)").alias("freight_subtotal"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(20,2)").alias("item_subtotal"),
+        F.coalesce(F.sum("freight_value"), F.lit(0)).cast("decimal(20,2)").alias("freight_subtotal"),
     )
     p = payments.groupBy("order_id").agg(
         F.coalesce(F.sum("payment_value"), F.lit(0)).cast("decimal(20,2)").alias("payment_total")
@@ -382,8 +382,8 @@ FROM shop_payments
 """
 
 ESTIMATE_TAX_SQL = """
-WITH i AS (SELECT order_id, CAST(SUM(price) AS DECIMAL(20,2)) AS item_subtotal,
-                  CAST(SUM(freight_value) AS DECIMAL(20,2)) AS freight_subtotal FROM shop_order_items GROUP BY 1),
+WITH i AS (SELECT order_id, CAST(COALESCE(SUM(price), 0) AS DECIMAL(20,2)) AS item_subtotal,
+                  CAST(COALESCE(SUM(freight_value), 0) AS DECIMAL(20,2)) AS freight_subtotal FROM shop_order_items GROUP BY 1),
 p AS (SELECT order_id, CAST(COALESCE(SUM(payment_value), 0) AS DECIMAL(20,2)) AS payment_total FROM shop_payments GROUP BY 1),
 j AS (SELECT i.order_id, item_subtotal, freight_subtotal, payment_total,
              CAST(item_subtotal + freight_subtotal AS DECIMAL(21,2)) AS subtotal FROM i JOIN p ON p.order_id = i.order_id)

@@ -109,39 +109,14 @@ def missing_values(catalog: dict[str, DataFrame], profile: DataFrame | None = No
 
 
 def date_columns(catalog: dict[str, DataFrame], n: int = 3) -> DataFrame:
-    """Columns whose name mentions a date or time, with their type and up to ``n`` sample values as text.
-
-    The samples are the smallest, the largest and the first value met, so one
-    aggregation serves every column; a column with fewer values gives fewer.
-    """
+    """Columns whose name mentions a date or time, with their type and the values of up to ``n`` rows as text."""
     parts = []
     for name, df in catalog.items():
-        cols = [f for f in df.schema.fields if "date" in f.name.lower() or "time" in f.name.lower()]
-        if not cols:
-            continue
-        aggs = []
-        for i, f in enumerate(cols):
-            c = F.col(f.name)
-            aggs += [
-                F.count(c).alias(f"_n{i}"),
-                F.min(c).cast("string").alias(f"_a{i}"),
-                F.max(c).cast("string").alias(f"_b{i}"),
-                F.first(c, ignorenulls=True).cast("string").alias(f"_c{i}"),
-            ]
-        wide = df.agg(*aggs)
-        rows = [
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.lit(type_name(f.dataType)).alias("data_type"),
-                F.slice(
-                    F.array(F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_c{i}")),
-                    1,
-                    F.least(F.col(f"_n{i}"), F.lit(min(n, 3))).cast("int"),
-                ).alias("samples"),
-            )
-            for i, f in enumerate(cols)
-        ]
-        parts.append(wide.select(F.lit(name).alias("table_name"), F.inline(F.array(*rows))))
+        for f in df.schema.fields:
+            if "date" in f.name.lower() or "time" in f.name.lower():
+                few = df.select(F.col(f.name).cast("string").alias("v")).where("v is not null").limit(n)
+                parts.append(few.agg(F.collect_list("v").alias("samples")).select(
+                    F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(type_name(f.dataType)).alias("data_type"), "samples"))
     return union_all(parts)
 
 

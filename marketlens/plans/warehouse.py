@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import cleaning, customers, finance, geo, kpi, quality
-from marketlens.session import scratch_path
+from marketlens.session import checkpoint_root, scratch_path
 from marketlens.sources import sql as sql_source
 from marketlens.sources.catalog import (
     CUSTOMERS,
@@ -51,8 +52,14 @@ def curated_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def warehouse_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Load the curated tables into a warehouse folder (a fresh one below the checkpoint root by default)."""
-    return load(curated_tables(spark, root), target or scratch_path(spark, "warehouse"))
+    """Count constraint violations, then replace the curated tables in a warehouse folder.
+
+    The default folder below the checkpoint root follows from ``root``, so a rerun replaces what an earlier run left.
+    The counts are stored beside the tables as ``constraint_violations``.
+    """
+    target = target or f"{checkpoint_root(spark)}/warehouse-{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+    table_sink(constraint_check(spark, root), f"{target.rstrip('/')}/constraint_violations")
+    return load(curated_tables(spark, root), target)
 
 
 def sql_query(spark: SparkSession, root: str, text: str = sql_source.DASHBOARD_DAILY_SALES) -> DataFrame:

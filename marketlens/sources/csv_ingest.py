@@ -5,8 +5,12 @@ the file stem. Files are parsed as text (quoted fields may hold line breaks,
 quotes are doubled) and each column is then converted to its declared type
 with ``try_cast``, so an empty field, the token ``NA`` or an unparseable value
 becomes null instead of failing the load or changing the column's type.
+In text columns that are always filled, ``NA`` is a value.
 Zip prefixes written with a leading zero ('01037') become the integer 1037.
-Files that are not valid CSV are logged and skipped.
+
+Records of a known table that do not fit its header go to ``_rejects/<table>.parquet``;
+the others load. Unknown files that are not valid CSV are logged and skipped.
+Every other failure ends the ingest.
 
 Quoted fields with line breaks cannot be split between tasks, so each file is
 parsed by one task (``multiLine``); the conversion to Parquet is what makes
@@ -18,21 +22,37 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.sources.catalog import COLUMN_ALIASES, conform_columns
 from marketlens.sources.schemas import RAW_SCHEMAS
 
 LOG = logging.getLogger(__name__)
 NULL_TOKENS = ("NA",)
+# Text columns that every row fills.
+ALWAYS_FILLED = {
+    "shop_orders": ("order_id", "customer_id", "order_status"),
+    "shop_order_items": ("order_id", "product_id", "seller_id"),
+    "shop_payments": ("order_id", "payment_type"),
+    "shop_reviews": ("review_id", "order_id"),
+    "shop_customers": ("customer_id", "customer_unique_id", "customer_state"),
+    "shop_sellers": ("seller_id", "seller_state"),
+    "shop_products": ("product_id",),
+    "shop_geolocation": ("geolocation_city", "geolocation_state"),
+    "shop_category_translation": ("product_category_name", "product_category_name_english"),
+}
+REJECTED = "_rejected_record"
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
-    "mode": "FAILFAST",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": REJECTED,
     # An unquoted empty field is null; a quoted empty field ("") stays an empty string.
     "nullValue": "\u0001",
 }
@@ -40,18 +60,14 @@ CSV_OPTIONS = {
 
 def list_csv_files(spark: SparkSession, root: str) -> list[str]:
     """CSV files directly in ``root`` and in its direct subfolders (only their paths are read)."""
-    root = root.rstrip("/")
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .load([f"{root}/*.csv", f"{root}/*/*.csv"])
-        .select("path")
-    )
-    try:
-        return sorted(r.path for r in listing.collect())
-    except Exception as exc:
-        LOG.warning("no CSV files under %s: %s", root, exc)
-        return []
+    found: set[str] = set()
+    for pattern in ("*.csv", "*/*.csv"):
+        try:
+            found |= {r.path for r in spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{pattern}").select("path").collect()}
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return sorted(found)
 
 
 def table_name_of(path: str) -> str:
@@ -59,18 +75,22 @@ def table_name_of(path: str) -> str:
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+    """The file's records as text; one that does not fit the columns is in ``REJECTED``, which is null for all others."""
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in (*columns, REJECTED)])
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
-def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Text columns converted to the declared types; empty, NA and unparseable values become null."""
+def typed(df: DataFrame, schema: T.StructType, filled: tuple[str, ...] = ()) -> DataFrame:
+    """Text columns converted to the declared types; empty, NA and unparseable values become null.
+
+    NA stays a value in the text columns named by ``filled``.
+    """
     out = []
     for f in schema.fields:
         raw = F.col(f.name)
         text = F.when(~raw.isin(*NULL_TOKENS) & (raw != ""), raw)
         if isinstance(f.dataType, T.StringType):
-            value = F.when(~raw.isin(*NULL_TOKENS), raw)
+            value = raw if f.name in filled else F.when(~raw.isin(*NULL_TOKENS), raw)
         elif isinstance(f.dataType, T.IntegerType):
             value = F.coalesce(text.try_cast("int"), text.try_cast("double").try_cast("int"))
         else:
@@ -80,36 +100,55 @@ def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _header(spark: SparkSession, path: str) -> list[str] | None:
-    first = spark.read.options(**{**CSV_OPTIONS, "header": "false", "mode": "PERMISSIVE"}).csv(path).limit(1).collect()
+    first = spark.read.options(**{**CSV_OPTIONS, "header": "false"}).csv(path).limit(1).collect()
     if not first:
         return None
     names = [v for v in first[0] if v is not None]
     return names if len(names) == len(first[0]) and len(set(names)) == len(names) else None
 
 
+def _declared_names(header: list[str], schema: T.StructType) -> dict[str, str]:
+    """For each column written in another known spelling, its declared name."""
+    common = lambda name: COLUMN_ALIASES.get(name, name)
+    declared = {common(c): c for c in schema.names}
+    return {h: declared[common(h)] for h in header if h not in schema.names and common(h) in declared}
+
+
 def ingest_csv_folder(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Parse every CSV under ``root`` into ``out_root/<table>.parquet`` and report rows and columns per table.
 
     Known tables use their declared schema; other files keep text columns
     named by their header. Output is overwritten, so a rerun after a stop
-    leaves the same tables.
+    leaves the same tables. Two files of one name are an error, as is a known
+    table without one of its columns.
     """
-    results = []
-    for path in list_csv_files(spark, root):
-        name = table_name_of(path)
-        try:
-            header = _header(spark, path)
-            if header is None:
-                raise ValueError("missing or malformed header")
-            schema = RAW_SCHEMAS.get(name)
-            if schema is not None and header != schema.names:
-                raise ValueError(f"header {header} does not match the declared columns")
-            text = read_text_csv(spark, path, header)
-            table = typed(text, schema) if schema is not None else text
-            target = f"{out_root.rstrip('/')}/{name}.parquet"
-            table.write.mode("overwrite").parquet(target)
-            written = spark.read.parquet(target)
-            results.append((name, written.count(), len(written.columns)))
-        except Exception as exc:
-            LOG.warning("skipping %s: %s", path, str(exc).splitlines()[0] if str(exc) else type(exc).__name__)
+    paths = list_csv_files(spark, root)
+    names = [table_name_of(p) for p in paths]
+    if repeated := sorted({n for n in names if names.count(n) > 1}):
+        raise ValueError(f"several files for the same table: {repeated}")
+    results, out_root = [], out_root.rstrip("/")
+    for name, path in zip(names, paths):
+        schema, header = RAW_SCHEMAS.get(name), _header(spark, path)
+        if header is None:
+            if schema is not None:
+                raise ValueError(f"{path} has no usable header")
+            LOG.warning("skipping %s: no usable header", path)
+            continue
+        text = read_text_csv(spark, path, header)
+        rejected = text.where(F.col(REJECTED).isNotNull())
+        # The hash makes Spark parse every column; a record's fit is not known otherwise.
+        n_rejected = rejected.agg(F.count(F.lit(1)), F.max(F.xxhash64(*header))).first()[0]
+        if n_rejected and schema is None:
+            LOG.warning("skipping %s: %d records do not fit its header", path, n_rejected)
+            continue
+        if n_rejected:
+            LOG.warning("%s: %d records do not fit its header and are in %s/_rejects", path, n_rejected, out_root)
+            rejected.write.mode("overwrite").parquet(f"{out_root}/_rejects/{name}.parquet")
+        table = text.where(F.col(REJECTED).isNull()).drop(REJECTED)
+        if schema is not None:
+            table = typed(conform_columns(table, _declared_names(header, schema), tuple(schema.names)), schema, ALWAYS_FILLED.get(name, ()))
+        target = f"{out_root}/{name}.parquet"
+        table.write.mode("overwrite").parquet(target)
+        written = spark.read.parquet(target)
+        results.append((name, written.count(), len(written.columns)))
     return spark.createDataFrame(results, "table_name string, row_count bigint, column_count int")
