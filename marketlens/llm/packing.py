@@ -19,6 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +37,13 @@ PIECE = "struct<doc:{key},piece:int,start:bigint,length:bigint,ids_crc32:bigint,
 
 
 class WordEncoder:
-    """Token ids of texts, for a vocabulary that drops white space, so that every word can be encoded by itself."""
+    """Token ids of texts, for a vocabulary that drops white space and case, so that every word can be encoded by itself."""
 
     MOST_WORDS, LONGEST_KEPT = 500_000, 64
+    # A mark after a Latin letter at the end of a word; the vocabulary cuts there too.
+    END_MARK = r"([A-Za-zÀ-ÖØ-öø-ž])([.,;:!?])( |$)"
+    # With accents as separate characters or special tokens, the case of ASCII letters can matter.
+    CASE_MATTERS = r"\p{M}|<\|"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -46,30 +51,26 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
 
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """A word as a stem and the mark after it; the vocabulary cuts there too, and ignores case."""
-        mark = ""
-        if word[-1:] in ".,;:!?" and word[-2:-1].isalpha():
-            word, mark = word[:-1], word[-1]
-        return (word.lower() if word.isascii() and word.isalpha() else word), mark
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        found = set().union(*split)
+        # Arrow splits the texts and numbers their distinct words; only these become Python strings.
+        lines = pc.replace_substring(pa.array(texts, pa.string()), "\n", " ")
+        lines = pc.if_else(pc.match_substring_regex(lines, self.CASE_MATTERS), lines, pc.ascii_lower(lines))
+        split = pc.split_pattern(pc.replace_substring_regex(lines, self.END_MARK, r"\1 \2\3"), " ")
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.MOST_WORDS:
-            self.known = {w: self.known[w] for w in found & self.known.keys()} | {"": b""}
+            self.known = {w: self.known[w] for w in words if w in self.known} | {"": b""}
         known = self.known
-        parts = {w: self._parts(w) for w in found - known.keys()}
-        new = list({x for pair in parts.values() for x in pair} - known.keys())
+        new = [w for w in words if w not in known]
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
             known.update(zip(part, [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]))
-        known.update([(w, known[a] + known[b]) for w, (a, b) in parts.items()])
-        out = [b"".join(map(known.__getitem__, x)) for x in split]
-        for word in [w for w in (*parts, *new) if len(w) > self.LONGEST_KEPT]:
-            known.pop(word, None)
+        ids = pa.array(list(map(known.__getitem__, words)), pa.large_binary()).take(coded.indices)
+        out = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
+        for word in new:
+            if len(word) > self.LONGEST_KEPT:
+                del known[word]
         return out
 
 
