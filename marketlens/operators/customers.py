@@ -41,11 +41,16 @@ def _order_people(orders: DataFrame, customers: DataFrame, *order_cols: str) ->
 # ---------------------------------------------------------------- payments
 
 
-def customer_payment_rank(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Total paid per person and its rank from the highest payer; ties share a rank, the next skips."""
+def person_totals(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Total paid per person."""
     per_order = distinct_rows(payments, "order_id").groupBy("order_id").agg(F.sum("payment_value").alias("_paid"))
     people = per_order.join(_order_people(orders, customers), "order_id")
-    totals = people.groupBy(PERSON).agg(money_sum("_paid").alias("total_payment"))
+    return people.groupBy(PERSON).agg(money_sum("_paid").alias("total_payment"))
+
+
+def customer_payment_rank(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Total paid per person and its rank from the highest payer; ties share a rank, the next skips."""
+    totals = person_totals(payments, orders, customers)
     return with_rank_desc(totals, "total_payment", rank="payment_rank").select(PERSON, "total_payment", "payment_rank")
 
 
@@ -95,14 +100,19 @@ def rank_deciles(ranked: DataFrame) -> DataFrame:
     return stats.select("decile", F.col("count").alias("people"), "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
-def order_payment_details(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Amount per (person, order, payment type) and the person's mean over those rows."""
+def payment_rows(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Amount per (person, order, payment type)."""
     p = distinct_rows(payments, "order_id").select("order_id", "payment_type", "payment_value")
-    rows = (
+    return (
         p.join(_order_people(orders, customers), "order_id")
         .groupBy(PERSON, "order_id", "payment_type")
         .agg(money_sum("payment_value").alias("payment_amount"))
     )
+
+
+def order_payment_details(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Amount per (person, order, payment type) and the person's mean over those rows."""
+    rows = payment_rows(payments, orders, customers)
     means = rows.groupBy(PERSON).agg(decimal_mean("payment_amount").alias("customer_avg_payment"))
     return rows.join(means, PERSON).select(PERSON, "order_id", "payment_type", "payment_amount", "customer_avg_payment")
 

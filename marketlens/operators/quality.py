@@ -39,18 +39,19 @@ def _cell(f: T.StructField) -> Column:
     return nan_to_null(F.col(f.name), f.dataType)
 
 
-def table_profile(df: DataFrame, table_name: str, approx: bool = False, rsd: float = 0.02) -> DataFrame:
+def table_profile(df: DataFrame, table_name: str, approx: bool = False, rsd: float = 0.02, distinct: bool = True) -> DataFrame:
     """One row per column: type, table rows, non-null, null and distinct non-null counts.
 
     A floating NaN counts as missing. With ``approx`` the distinct count is a
-    HyperLogLog++ estimate with relative standard deviation ``rsd``.
+    HyperLogLog++ estimate with relative standard deviation ``rsd``;
+    without ``distinct`` it is null, which spares copying every row once per column.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = _cell(f)
-        distinct = F.approx_count_distinct(c, rsd) if approx else F.count_distinct(c)
-        aggs += [F.count(c).alias(f"_nn{i}"), distinct.alias(f"_d{i}")]
+        different = F.first(F.lit(None)) if not distinct else F.approx_count_distinct(c, rsd) if approx else F.count_distinct(c)
+        aggs += [F.count(c).alias(f"_nn{i}"), different.alias(f"_d{i}")]
     wide = df.agg(*aggs)
     rows = [
         F.struct(
@@ -73,8 +74,8 @@ def table_profile(df: DataFrame, table_name: str, approx: bool = False, rsd: flo
     )
 
 
-def catalog_profile(catalog: dict[str, DataFrame], approx: bool = False) -> DataFrame:
-    return union_all([table_profile(df, name, approx) for name, df in catalog.items()])
+def catalog_profile(catalog: dict[str, DataFrame], approx: bool = False, distinct: bool = True) -> DataFrame:
+    return union_all([table_profile(df, name, approx, distinct=distinct) for name, df in catalog.items()])
 
 
 def column_profile(catalog: dict[str, DataFrame], approx: bool = False) -> DataFrame:
@@ -97,7 +98,7 @@ def _severity_rank() -> Column:
 
 def missing_values(catalog: dict[str, DataFrame], profile: DataFrame | None = None) -> DataFrame:
     """Per column with nulls: count, percent (2 dp), type, table rows and severity, worst first."""
-    p = profile if profile is not None else catalog_profile(catalog)
+    p = profile if profile is not None else catalog_profile(catalog, distinct=False)
     out = p.filter(F.col("null_count") > 0).withColumn("null_percent", percent_of("null_count", "table_rows"))
     out = out.withColumn("severity", severity(F.col("null_percent")))
     # One row per column: sorted in a single partition, which needs no sampling pass over the profile.
@@ -247,7 +248,7 @@ def iqr_outliers(catalog: dict[str, DataFrame], k: float = 1.5, top: int = 10, a
 
 def quality_summary(catalog: dict[str, DataFrame], profile: DataFrame | None = None) -> DataFrame:
     """Per table: size, column kinds, missing cells, columns with nulls and duplicate rows."""
-    p = profile if profile is not None else catalog_profile(catalog)
+    p = profile if profile is not None else catalog_profile(catalog, distinct=False)
     kinds = []
     for name, df in catalog.items():
         numeric = sum(1 for f in df.schema.fields if is_numeric_type(f.dataType))

@@ -17,11 +17,11 @@ def customer_payment_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_overview(spark: SparkSession, root: str) -> DataFrame:
-    return cust.payment_overview(customer_payment_rank(spark, root))
+    return cust.payment_overview(cust.person_totals(*_pay_tables(spark, root)))
 
 
 def pareto_curve(spark: SparkSession, root: str) -> DataFrame:
-    return cust.pareto_curve(customer_payment_rank(spark, root))
+    return cust.pareto_curve(cust.person_totals(*_pay_tables(spark, root)))
 
 
 def rank_deciles(spark: SparkSession, root: str) -> DataFrame:
@@ -29,7 +29,7 @@ def rank_deciles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return cust.spend_histogram(customer_payment_rank(spark, root))
+    return cust.spend_histogram(cust.person_totals(*_pay_tables(spark, root)))
 
 
 def order_payment_details(spark: SparkSession, root: str) -> DataFrame:
@@ -37,11 +37,11 @@ def order_payment_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
-    return cust.payment_method_mix(order_payment_details(spark, root))
+    return cust.payment_method_mix(cust.payment_rows(*_pay_tables(spark, root)))
 
 
 def customer_spend_summary(spark: SparkSession, root: str) -> DataFrame:
-    return cust.customer_spend_summary(order_payment_details(spark, root))
+    return cust.customer_spend_summary(cust.payment_rows(*_pay_tables(spark, root)))
 
 
 def frequency_spend_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +49,7 @@ def frequency_spend_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_method_diversity(spark: SparkSession, root: str) -> DataFrame:
-    return cust.payment_method_diversity(order_payment_details(spark, root))
+    return cust.payment_method_diversity(cust.payment_rows(*_pay_tables(spark, root)))
 
 
 def order_intervals(spark: SparkSession, root: str) -> DataFrame:

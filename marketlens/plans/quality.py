@@ -82,7 +82,7 @@ def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
     orders, customers = read_table(spark, root, ORDERS), read_table(spark, root, CUSTOMERS)
     measures = {
         "price": (read_table(spark, root, ITEMS), "price"),
-        "total_payment": (cust.customer_payment_rank(read_table(spark, root, PAYMENTS), orders, customers), "total_payment"),
+        "total_payment": (cust.person_totals(read_table(spark, root, PAYMENTS), orders, customers), "total_payment"),
         "days_since_previous": (cust.order_intervals(orders, customers), "days_since_previous"),
     }
     return quality.describe_measures(measures)
