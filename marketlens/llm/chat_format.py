@@ -8,8 +8,8 @@ and the fingerprint selects a declarative mapping to turns of (role, text). The
 Inside roles and texts ``\\`` becomes ``\\b`` and ``<|`` becomes ``\\l``, so nothing in them can read as a mark, and
 ``read_turns`` restores them exactly. Everything runs as built-in expressions.
 
-Defined cases: a null text is empty, a null role is empty, a null conversation id is a conversation of its own; turns
-that share a number are ordered by role and text, and repeated rows stay. A record whose fingerprint no mapping knows has
+Defined cases: a null text is empty, a null role is empty, a null conversation id is a conversation of its own; a turn
+without a number comes first; turns that share a number are ordered by role and text, and repeated rows stay. A record whose fingerprint no mapping knows has
 null turns, so the caller can count it. Columns that no mapping names are ignored.
 """
 
@@ -57,7 +57,7 @@ LAYOUTS = (
     Layout("from_value", ("conversations[]",), ("conversations[].from", "conversations[].value"), lambda: F.transform("conversations", lambda m: _turn(_role(m["from"]), m["value"]))),
     Layout("instruction", ("instruction", "output"), ("input",), lambda: F.array(_turn("user", _joined("instruction", "input")), _turn("assistant", F.col("output")))),
     Layout("prompt", ("prompt",), ("response",), lambda: F.array(_turn("user", F.col("prompt")), _turn("assistant", F.col("response")))),
-    Layout("turn_row", ("turn",), ("role", "text"), lambda: F.array(_turn(F.col("role"), F.col("text")))),
+    Layout("turn_row", (), ("turn", "role", "text"), lambda: F.array(_turn(F.col("role"), F.col("text")))),
 )
 
 

@@ -52,6 +52,14 @@ def test_chat_layouts_become_the_same_turns(spark):
         assert [tuple(t) for t in done.select(chat_format.read_turns(F.col("formatted"))).first()[0]] == want
 
 
+def test_turns_without_a_number_stay(spark):
+    rows = [(1, 0, "user", "b"), (1, None, "assistant", "a"), (2, None, "assistant", "alone"), (3, None, None, None)]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    done = chat_format.format_turns(chat_format.to_turns(table), "conv_id", "turn")
+    got = {r.conv_id: ([tuple(t) for t in r.turns], r.loss_turns) for r in done.select("conv_id", chat_format.read_turns(F.col("formatted")).alias("turns"), "loss_turns").collect()}
+    assert got == {1: ([("assistant", "a"), ("user", "b")], [True, False]), 2: ([("assistant", "alone")], [True]), 3: ([("", "")], [False])}
+
+
 def test_packing_places_every_token_once(spark):
     docs = spark.createDataFrame(ODD, DOCS)
     rows = packing.pack_texts(docs, "doc_id", capacity=64).collect()
