@@ -5,14 +5,17 @@ upper case, digit, everyday punctuation, other symbols) and the share of words p
 The distance is the Jensen-Shannon distance (square root of the divergence in bits, 0 to 1). Everything runs as
 built-in expressions; the texts are never shuffled.
 
-Defined cases: a null or empty text has no words and is rejected; a null or rare language is compared with all
-documents together; repeated rows give repeated results; an empty table gives an empty result. Input columns other than
+Common words tell little one by one in a text that is short or of unknown language; there, their sum is compared.
+
+Defined cases: a null or empty text has no words and is rejected; a null or rare language is compared with the characters of
+all documents together, and a null one with the common words of every language too. The words of a rare language are not judged:
+its good texts hold none of the other languages' common words; repeated rows give repeated results; an empty table gives an empty result. Input columns other than
 ``text`` and ``lang`` are carried along; result columns replace input columns of the same name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import documents, let, words
@@ -20,14 +23,18 @@ from marketlens.llm.common import documents, let, words
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
-COMMON_WORDS = 6
+COMMON_WORDS = 100
 # Languages with a reference of their own, by number of documents; the others share the reference of all documents.
 MAX_LANGUAGES = 200
 # Below these sizes a histogram says little, so its distance is not judged.
 MIN_CLASS_CHARS = 100
 MIN_COMMON_WORDS = 50
+MIN_WORDS_APART = 100
 MAX_CLASS_DISTANCE = 0.2
-MAX_WORD_DISTANCE = 0.35
+# Part of the distance that a text without any common word has.
+MAX_WORD_DISTANCE = 0.9
+# Where common words make up less of a language, as in scripts without spaces, good texts may hold none.
+MIN_COMMON_SHARE = 0.2
 
 ALL = "*"
 # What a text holds beside lower-case letters and white space is short; the other classes are counted in it.
@@ -82,10 +89,29 @@ def repeated_window_words(tokens: Column, width: int = WINDOW_WORDS) -> Column:
     return let(F.transform(tokens, lambda w: F.xxhash64(w)), in_windows)
 
 
-def _word_counts(tokens: Column, common: Column) -> Column:
-    """Occurrences of each common word, then of all other words."""
-    counts = F.transform(common, lambda c: (F.size(tokens) - F.size(F.array_remove(tokens, c))).cast("double"))
-    return let(counts, lambda c: F.concat(c, F.array(F.size(tokens) - _sum(c))))
+def _word_distance(tokens: Column, every: list[str], ref: Column, known: Column, apart: Column) -> Column:
+    """Distance in the shares of the common words and of all others; unless ``apart``, the common words count as one.
+
+    ``every`` holds the common words of all languages, of which a text of a ``known`` language counts its own.
+    """
+    n, rest = F.size(tokens), F.element_at(ref["word_shares"], -1)
+    def own(found: Column) -> Column:
+        """Occurrences of each common word, from the lengths of the runs in the sorted words."""
+        starts = F.array_compact(F.transform(found, lambda w, i: F.when(w.eqNullSafe(F.get(found, i - 1)), None).otherwise(i)))
+        def counts(p: Column) -> Column:
+            lengths = F.transform(p, lambda x, i: F.coalesce(F.get(p, i + 1), F.size(found)) - x)
+            return let(F.struct(F.transform(p, lambda x: F.get(found, x)).alias("w"), lengths.alias("n")), lambda runs: F.transform(
+                ref["common"], lambda c: F.coalesce(F.get(runs["n"], (F.array_position(runs["w"], c) - 1).cast("int")), F.lit(0)).cast("double")))
+        return let(starts, counts)
+
+    def of(found: Column) -> Column:
+        joint = F.when(known, _sum(own(found))).otherwise(F.size(found).cast("double"))
+        return let(F.when(apart, own(found)).otherwise(F.array(joint)), distance)
+
+    def distance(counts: Column) -> Column:
+        return jensen_shannon(_shares(F.concat(counts, F.array(n - _sum(counts))), n), F.when(apart, ref["word_shares"]).otherwise(F.array(1 - rest, rest)))
+
+    return let(F.sort_array(F.filter(tokens, lambda w: w.isin(every))), of)
 
 
 def language_references(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> DataFrame:
@@ -93,7 +119,7 @@ def language_references(docs: DataFrame, max_languages: int = MAX_LANGUAGES) ->
 
     Words with table or markup symbols are left out, so that junk does not shape what a language looks like.
 
-    The row with a null ``key`` holds the class histogram of all documents and no words; documents whose language is
+    The row with a null ``key`` holds the class histogram of all documents and no words of its own; documents whose language is
     null or not among the ``max_languages`` largest are compared with it. The result has ``max_languages`` + 1 rows at most.
     """
     counts = (
@@ -117,7 +143,14 @@ def language_references(docs: DataFrame, max_languages: int = MAX_LANGUAGES) ->
         .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("r", "word", "count"))).alias("w"))
     )
     shares = let(F.transform("w.count", lambda c: c / F.col("total")), lambda s: F.concat(s, F.array(1 - _sum(s))))
-    return sums.join(common, "key", "left").select("key", "class_shares", F.col("w.word").alias("common"), shares.alias("word_shares"))
+    return sums.join(common, "key", "left").select("key", "total", "class_shares", F.col("w.word").alias("common"), shares.alias("word_shares"))
+
+
+def _with_joint_share(rows: list[Row]) -> list[tuple]:
+    """The references, the one of all documents with the joint share of every language's common words."""
+    own = [r for r in rows if r["common"]]
+    rest = sum(r["total"] * r["word_shares"][-1] for r in own) / max(1, sum(r["total"] for r in own))
+    return [tuple(r) if r["key"] is not None else (None, r["total"], r["class_shares"], None, [1 - rest, rest] if own else None) for r in rows]
 
 
 def judge(docs: DataFrame, references: DataFrame) -> DataFrame:
@@ -125,8 +158,12 @@ def judge(docs: DataFrame, references: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     rows = references.collect()  # one row per language, bounded by language_references
     known = [r["key"] for r in rows if r["key"] is not None]
-    small = spark.createDataFrame([tuple(r) for r in rows], references.schema).select(
-        F.coalesce("key", F.lit("")).alias("_key"), F.struct("class_shares", "common", "word_shares").alias("_ref"))
+    every = sorted({w for r in rows for w in r["common"] or []})
+    rest = F.element_at("word_shares", -1)
+    without = jensen_shannon(F.array(F.lit(0.0), F.lit(1.0)), F.array(1 - rest, rest))
+    limit = F.when(1 - rest >= MIN_COMMON_SHARE, MAX_WORD_DISTANCE * without).alias("word_limit")
+    small = spark.createDataFrame(_with_joint_share(rows), references.schema).select(
+        F.coalesce("key", F.lit("")).alias("_key"), F.struct("class_shares", "common", "word_shares", limit).alias("_ref"))
     key = F.when(F.col("lang").isin(known), F.col("lang")).otherwise(F.lit(""))
     text = F.coalesce(F.col("text"), F.lit(""))
 
@@ -136,6 +173,8 @@ def judge(docs: DataFrame, references: DataFrame) -> DataFrame:
     def of(tokens: Column, marks: Column, chars: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
         ref, n = F.col("_ref"), F.size(tokens)
+        judged = (n >= MIN_COMMON_WORDS) & ref["word_limit"].isNotNull() & (F.col("lang").isNull() | F.col("lang").isin(known))
+        named = F.col("lang").isNotNull()
         return F.struct(
             n.cast("long").alias("n_words"),
             chars.cast("long").alias("word_chars"),
@@ -143,15 +182,15 @@ def judge(docs: DataFrame, references: DataFrame) -> DataFrame:
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             repeated_window_words(tokens).cast("long").alias("n_repeat_words"),
             F.when(chars >= MIN_CLASS_CHARS, jensen_shannon(_shares(_class_counts(marks, chars), chars), ref["class_shares"])).alias("class_distance"),
-            F.when((n >= MIN_COMMON_WORDS) & ref["common"].isNotNull(), jensen_shannon(_shares(_word_counts(tokens, ref["common"]), n), ref["word_shares"])).alias("word_distance"),
+            F.when(judged, _word_distance(tokens, every, ref, named, named & (n >= MIN_WORDS_APART))).alias("word_distance"),
         )
 
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance"]
     out = docs.withColumn("_key", key).join(F.broadcast(small), "_key", "left").withColumn("_m", let(words(text), measures))
-    out = out.withColumns({c: F.col("_m")[c] for c in added}).drop("_m", "_ref", "_key")
+    out = out.withColumns({c: F.col("_m")[c] for c in added})
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    far = (F.coalesce("class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE)
-    return out.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~far)
+    far = (F.coalesce("class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE) | F.coalesce(F.col("word_distance") > F.col("_ref")["word_limit"], F.lit(False))
+    return out.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~far).drop("_m", "_ref", "_key")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

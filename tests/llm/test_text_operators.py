@@ -43,6 +43,19 @@ def test_text_far_from_its_language_is_rejected(spark):
     assert 99 not in kept
 
 
+def test_texts_without_common_words_are_rejected(spark):
+    # Made up: two languages of random words, half of each text being common ones.
+    rng = random.Random(7)
+    rare = lambda: "".join(rng.choices("abdeilmnorstu", k=5))
+    common = {lang: [rare() + lang for _ in range(100)] for lang in ("en", "de")}
+    text = lambda lang, n=150: " ".join(rng.choice(common[lang]) if lang and rng.random() < 0.5 else rare() for _ in range(n))
+    good = [(i, text(lang, n), label) for i, (lang, label, n) in enumerate([("en", "en", 150), ("de", "de", 150), ("en", None, 150), ("en", "en", 60), ("de", None, 60)] * 20)]
+    bad = [(1000, text(None), "en"), (1001, text("de"), "en"), (1002, text(None), None), (1003, text(None, 60), "de")]
+    docs = spark.createDataFrame([*good, *bad], "doc_id long, text string, lang string")
+    judged = quality_rules.judge(docs, quality_rules.language_references(docs)).where("kept").collect()
+    assert {r.doc_id for r in judged} == {r[0] for r in good}
+
+
 def test_chat_layouts_become_the_same_turns(spark):
     want = [("user", "<|turn|> \\b?"), ("assistant", "<|end|>\nok")]  # made up: texts that imitate marks
     messages = spark.createDataFrame([(1, [{"role": r, "content": t} for r, t in want])], "id long, messages array<struct<role:string,content:string>>")
