@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import marketlens
@@ -35,6 +35,15 @@ def remainder(key: Column, divisor: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % divisor
 
 
+def different_texts(rows: DataFrame, label: str, text: str, per_label: int, in_all: int) -> DataFrame:
+    """Columns ``label``, ``n`` and ``text``: up to ``per_label`` texts of each label, chosen by hash, copies counting once."""
+    hashed = rows.select(label, text, F.xxhash64(text).alias("_hash"))
+    rank = F.row_number().over(Window.partitionBy(label).orderBy("_hash"))
+    # Texts are chosen by their hashes alone, so that only the chosen ones are shuffled.
+    chosen = hashed.select(label, "_hash").distinct().withColumn("n", rank).where(F.col("n") <= per_label).orderBy("n", label).limit(in_all)
+    return hashed.join(F.broadcast(chosen), [label, "_hash"]).groupBy(label, "n").agg(F.min(text).alias(text))
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors once per application, for tasks that run Python."""
     context = spark.sparkContext

@@ -4,7 +4,7 @@ A text is the set of its 1- to 3-grams of letters (hashed); the kernel of two te
 few landmark texts (Nyström) are the features of a one-versus-rest kernel ridge regression, and a batch of texts is scored
 with two matrix products.
 
-The model is fitted on a bounded sample, ``PER_LANGUAGE`` texts of each language with at most ``MOST_SAMPLED`` in all; every
+The model is fitted on a bounded sample, ``PER_LANGUAGE`` different texts of each language with at most ``MOST_SAMPLED`` in all; every
 text is scored whole.
 
 Defined cases: a null text or one without letters is ``und`` with score 0, as are all texts if nothing can be learned from; rows
@@ -18,10 +18,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import documents, remainder, ship_library, text_slices
+from marketlens.llm.common import different_texts, documents, remainder, ship_library, text_slices
 
 BUCKETS = 1 << 14
 LONGEST_GRAM = 3
@@ -70,8 +70,7 @@ def _sample(docs: DataFrame, text: str, lang: str) -> tuple[list[str], np.ndarra
             yield pa.RecordBatch.from_arrays([rows.column("lang"), pa.array([x.tobytes() for x in packed])], ["lang", "sets"])
 
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    few = known.withColumn("n", rank).where(F.col("n") <= PER_LANGUAGE).orderBy("n", "lang").limit(MOST_SAMPLED)
+    few = different_texts(known, "lang", "text", PER_LANGUAGE, MOST_SAMPLED).orderBy("n", "lang")
     rows = few.select("lang", "text").mapInArrow(sets, "lang string, sets binary").collect()
     bits = np.array([np.frombuffer(r["sets"], np.uint8) for r in rows], np.uint8).reshape(len(rows), BUCKETS // 8)
     return [r["lang"] for r in rows], np.unpackbits(bits, axis=1).astype(np.float32)

@@ -5,7 +5,7 @@ documents are labelled, the words that are found almost only in toxic documents
 word's marginal probability; words above one half form the offending spans, and a logistic function of the largest marginal and
 of their sum gives the document's score.
 
-The model is fitted on a bounded sample, ``PER_LABEL`` documents of each label with at most ``MOST_CHARS`` characters each; every
+The model is fitted on a bounded sample, ``PER_LABEL`` different documents of each label with at most ``MOST_CHARS`` characters each; every
 text is scored whole.
 
 Defined cases: a null or empty text has the score of a text without suspicious words and no spans; rows with a null label
@@ -22,10 +22,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import documents, remainder, ship_library, text_slices
+from marketlens.llm.common import different_texts, documents, remainder, ship_library, text_slices
 
 WORD = re.compile(r"\w+")
 PER_LABEL = 1000
@@ -133,9 +133,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def fit(labelled: DataFrame) -> Tagger | None:
     """A tagger from columns ``text`` and ``toxic`` (0 or 1), or None without examples of both."""
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("text")))
     usable = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where((F.length("text") <= MOST_CHARS) & F.col("toxic").isin(0, 1))
-    rows = usable.withColumn("n", rank).where(F.col("n") <= PER_LABEL).orderBy("toxic", "n").select("text", "toxic").collect()
+    rows = different_texts(usable, "toxic", "text", PER_LABEL, 2 * PER_LABEL).orderBy("toxic", "n").select("text", "toxic").collect()
     y = np.array([r["toxic"] for r in rows], float)
     if len(set(y.tolist())) < 2:
         return None

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm import bpe, chat_format, language_id, ngram_join, packing, quality_rules, subword_lm, toxicity, vector_search, warc
+from marketlens.llm.common import different_texts
 
 DOCS = "doc_id long, text string, lang string, score string"
 ODD = [(1, None, "en", "x"), (2, "", "en", "x"), (None, "no key here", None, None), (3, "again  and\n\nagain ", "en", "x"), (3, "again  and\n\nagain ", "en", "x"), (4, "wörd " * 3000, "de", "x")]
@@ -198,6 +199,14 @@ def test_held_out_languages(spark):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.fit(train.where("false"))).collect()} == {"und"}
 
 
+def test_copies_do_not_fill_the_sample(spark):
+    rows = [("aa", "copy")] * 50 + [("aa", f"text {i}") for i in range(5)] + [("bb", "copy")]
+    table = spark.createDataFrame(rows, "lang string, text string")
+    got = sorted((r.lang, r.text) for r in different_texts(table, "lang", "text", 6, 100).collect())
+    assert got == sorted(set(rows))
+    assert sorted(language_id._sample(table, "text", "lang")[0]) == ["aa"] * 6 + ["bb"]
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "<p>é</p>\r\n\r\n" * 20
     pages = [(5, "http://a\r\nX: y", long), (2, "http://b", long), (7, None, long), (8, "u", "short"), (9, "u", "short"), (10, "u", None)]
