@@ -5,7 +5,7 @@ documents are labelled, the words that are found almost only in toxic documents
 word's marginal probability; words above one half form the offending spans, and a logistic function of the largest marginal and
 of their sum gives the document's score.
 
-The model is fitted on a bounded sample, ``PER_LABEL`` different documents of each label with at most ``MOST_CHARS`` characters each; every
+Toxic words are found in all labelled texts. Their weights are fitted on a bounded sample, ``PER_LABEL`` different documents of each label with at most ``MOST_CHARS`` characters each; every
 text is scored whole.
 
 Defined cases: a null or empty text has the score of a text without suspicious words and no spans; rows with a null label
@@ -14,7 +14,6 @@ are not learned from; without examples of both labels every score is 0; repeated
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -25,13 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import different_texts, documents, remainder, ship_library, text_slices
+from marketlens.llm.common import different_texts, documents, let, remainder, ship_library, text_slices
 
 WORD = re.compile(r"\w+")
 PER_LABEL = 1000
 MOST_CHARS = 8000
 # A toxic token's word follows this many different words in toxic documents, and is this much likelier there than in clean ones.
-MIN_PLACES = 8
+MIN_PLACES = 5
 MIN_LOG_ODDS = 3.0
 STEPS, RATE, DECAY = 25, 0.3, 1e-3
 TEXTS_AT_ONCE = 256
@@ -131,25 +130,38 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
+def toxic_words(labelled: DataFrame) -> DataFrame:
+    """The words that are found almost only in toxic texts, from columns ``text`` and ``toxic`` (0 or 1).
+
+    A word counts once for each word before it, so that copies of a text do not make its words look toxic.
+    """
+    found = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0))
+    pairs = let(found, lambda w: F.transform(w, lambda x, i: F.struct(x.alias("word"), F.xxhash64(F.get(w, i - 1)).alias("before"))))
+    places = labelled.select("toxic", F.explode(pairs).alias("p")).select("toxic", "p.*").distinct()
+    counts = places.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("c"))
+    sums = places.groupBy().agg(F.count_if(F.col("toxic") == 1).alias("all_t"), F.count_if(F.col("toxic") == 0).alias("all_c"))
+    log_odds = F.log((F.col("t") + 0.5) / (F.col("all_t") + 1)) - F.log((F.col("c") + 0.5) / (F.col("all_c") + 1))
+    return counts.crossJoin(F.broadcast(sums)).where((F.col("t") >= MIN_PLACES) & (log_odds >= MIN_LOG_ODDS)).select("word")
+
+
 def fit(labelled: DataFrame) -> Tagger | None:
     """A tagger from columns ``text`` and ``toxic`` (0 or 1), or None without examples of both."""
-    usable = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where((F.length("text") <= MOST_CHARS) & F.col("toxic").isin(0, 1))
-    rows = different_texts(usable, "toxic", "text", PER_LABEL, 2 * PER_LABEL).orderBy("toxic", "n").select("text", "toxic").collect()
+    usable = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
+    rows = different_texts(usable.where(F.length("text") <= MOST_CHARS), "toxic", "text", PER_LABEL, 2 * PER_LABEL).orderBy("toxic", "n").select("text", "toxic").collect()
     y = np.array([r["toxic"] for r in rows], float)
     if len(set(y.tolist())) < 2:
         return None
-    texts = [WORD.findall(r["text"].lower()) for r in rows]
-    # A word counts once for each word before it, so that copies of a document do not make its words look toxic.
-    places: tuple[set, set] = set(), set()
-    for words, label in zip(texts, y.astype(int).tolist()):
-        places[label].update(zip(["", *words], words))
-    clean, toxic = (Counter(w for _, w in x) for x in places)
-    names = sorted(w for w in clean.keys() | toxic.keys() if clean[w] + toxic[w] >= MIN_PLACES)
-    log_odds = lambda w: math.log((toxic[w] + 0.5) / (len(places[1]) + 1)) - math.log((clean[w] + 0.5) / (len(places[0]) + 1))
-    toxic_word = np.array([0.0, *(float(toxic[w] >= MIN_PLACES and log_odds(w) >= MIN_LOG_ODDS) for w in names)])
+    toxic = {r["word"] for r in toxic_words(usable).collect()}
+    seen = Counter(w for r in rows for w in WORD.findall(r["text"].lower()))
+    names = sorted(toxic | {w for w, n in seen.items() if n >= MIN_PLACES})
+    toxic_word = np.array([0.0, *(float(w in toxic) for w in names)])
     tagger = Tagger({w: i + 1 for i, w in enumerate(names)}, np.where(toxic_word, 3.0, -3.0), np.zeros((2, 2)), np.zeros(3))
     numbers = [tagger.numbers(r["text"]) for r in rows]
     _train(tagger, [x for x in numbers if len(x)] or [np.zeros(1, np.int32)], toxic_word)
+    # Toxic words that the sample lacks weigh as much as the others usually do.
+    sampled = np.array([False, *(w in seen for w in names)])
+    if (toxic_word * sampled).any():
+        tagger.weights[(toxic_word > 0) & ~sampled] = np.median(tagger.weights[(toxic_word > 0) & sampled])
     tagger.document = _logistic(_evidence(marginals(numbers, tagger)), y)
     return tagger
 

@@ -189,6 +189,15 @@ def test_toxic_spans(spark):
     assert {r.score for r in toxicity.tag(docs, None).collect()} == {0.0}
 
 
+def test_rare_toxic_words_are_found(spark, monkeypatch):
+    # Made up: "foul" stands for a common insult, "vile" for a rare one that the small sample may lack.
+    monkeypatch.setattr(toxicity, "PER_LABEL", 40)
+    rows = [(" ".join([*words(i, 20), "w1" if i % 6 else "foul" if i > 36 else "vile", *words(i + 900, 20)]), int(i % 6 == 0)) for i in range(720)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    docs = spark.createDataFrame([(1, "w1 w2 vile w3"), (2, "w1 w2 w3")], "doc_id long, text string")
+    assert {r.doc_id: len(r.spans) for r in toxicity.tag(docs, model).collect()} == {1: 1, 2: 0}
+
+
 def test_held_out_languages(spark):
     alphabets = {"aa": "abcde", "bb": "cdefg", "cc": "éèàçu"}
     rng = random.Random(4)
