@@ -37,16 +37,15 @@ MIN_SCORE = 0.5
 
 @cache
 def _letters() -> np.ndarray:
-    """Code of each character of the basic plane: itself if it is a letter, else a space."""
-    return np.array([c if chr(c).isalpha() else 32 for c in range(0x10000)], np.uint32)
+    """Code of each character: itself if it is a letter, else a space."""
+    return np.array([c if chr(c).isalpha() else 32 for c in range(0x110000)], np.uint32)
 
 
 def gram_sets(texts: list[str]) -> np.ndarray:
     """A row per text with 1 for each gram that it holds; all 0 without letters."""
     gap = " " * LONGEST_GRAM
     parts = [t.lower() + gap for t in texts]
-    codes = np.frombuffer("".join(parts).encode("utf-32-le", "replace"), np.uint32)
-    codes = np.where(codes < 0x10000, _letters()[np.minimum(codes, 0xFFFF)], codes)
+    codes = _letters()[np.frombuffer("".join(parts).encode("utf-32-le", "replace"), np.uint32)]
     row = np.repeat(np.arange(len(texts)) * BUCKETS, list(map(len, parts)))
     out = np.zeros((len(texts), BUCKETS), np.float32)
     gram = np.zeros(len(codes), np.uint32)

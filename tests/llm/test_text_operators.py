@@ -208,6 +208,10 @@ def test_held_out_languages(spark):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.fit(train.where("false"))).collect()} == {"und"}
 
 
+def test_emoji_are_no_letters():
+    assert language_id.gram_sets(["😀 🎉", "𐐀", "a"]).any(1).tolist() == [False, True, True]
+
+
 def test_copies_do_not_fill_the_sample(spark):
     rows = [("aa", "copy")] * 50 + [("aa", f"text {i}") for i in range(5)] + [("bb", "copy")]
     table = spark.createDataFrame(rows, "lang string, text string")
