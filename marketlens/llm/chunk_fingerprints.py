@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import ship_library
+from marketlens.llm.common import ship_library, text_slices
 
 # Bytes of a chunk: at least, usually and at most (a length is stored in one byte). The last chunk of a text may be shorter.
 LEAST, USUAL, MOST = 16, 64, 255
@@ -31,7 +31,7 @@ FEW, MANY = np.uint32(0xFF000000), np.uint32(0xF0000000)
 WINDOW = 32
 # A digest of 7 bytes and the length.
 ENTRY = 8
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 1_000_000
 
 # A random number per byte value; 0 for the byte that separates texts, so that no hash depends on an earlier text.
 GEAR = np.array([0, *(int.from_bytes(blake2b(bytes([b]), digest_size=4).digest(), "little") for b in range(1, 256))], np.uint32)
@@ -74,17 +74,12 @@ def chunk_bounds(texts: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         start = end + WINDOW
 
 
-def fingerprints(texts: list[str | None]) -> list[str]:
+def fingerprints(texts: list[str]) -> list[str]:
     """The sorted chunk entries of each text, as base64."""
-    coded, out = [(t or "").encode("utf-8", "replace") for t in texts], []
-    first = size = 0
-    for last, text in enumerate(coded, 1):
-        size += len(text)
-        if size >= BYTES_AT_ONCE or last == len(coded):
-            for data, bounds in chunk_bounds(coded[first:last]):
-                entries = {blake2b(data[a:b], digest_size=ENTRY - 1).digest() + bytes((b - a,)) for a, b in zip(bounds, bounds[1:])}
-                out.append(b64encode(b"".join(sorted(entries))).decode())
-            first, size = last, 0
+    out = []
+    for data, bounds in chunk_bounds([t.encode("utf-8", "replace") for t in texts]):
+        entries = {blake2b(data[a:b], digest_size=ENTRY - 1).digest() + bytes((b - a,)) for a, b in zip(bounds, bounds[1:])}
+        out.append(b64encode(b"".join(sorted(entries))).decode())
     return out
 
 
@@ -108,7 +103,8 @@ def add_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
 
     @F.arrow_udf("string")
     def fingerprint(text: pa.Array) -> pa.Array:
-        return pa.array(fingerprints(text.to_pylist()), pa.string())
+        slices = text_slices([pa.RecordBatch.from_arrays([text], ["text"])], most_bytes=BYTES_AT_ONCE)
+        return pa.array([found for _, texts in slices for found in fingerprints(texts)], pa.string())
 
     return docs.withColumns({new: fingerprint(F.col(text)) for new, text in texts.items()})
 
