@@ -1,33 +1,31 @@
 """Raw CSV exports to typed Parquet tables.
 
 Every CSV file in a folder and its direct subfolders is one table, named by
-the file stem. Files are parsed as text (quoted fields may hold line breaks,
-quotes are doubled) and each column is then converted to its declared type
-with ``try_cast``, so an empty field, the token ``NA`` or an unparseable value
-becomes null instead of failing the load or changing the column's type.
-In text columns that are always filled, ``NA`` is a value.
+the file stem. Records are found by many tasks, also where quoted fields hold
+line breaks (see ``csv_records``), and each column is then converted to its
+declared type with ``try_cast``, so an empty field, the token ``NA`` or an
+unparseable value becomes null instead of failing the load or changing the
+column's type. In text columns that are always filled, ``NA`` is a value.
 Zip prefixes written with a leading zero ('01037') become the integer 1037.
 
-Records of a known table that do not fit its header go to ``_rejects/<table>.parquet``;
-the others load. Unknown files that are not valid CSV are logged and skipped.
-Every other failure ends the ingest.
-
-Quoted fields with line breaks cannot be split between tasks, so each file is
-parsed by one task (``multiLine``); the conversion to Parquet is what makes
-every later read splittable and column-pruned.
+Records that do not fit their header go to ``_rejects/<table>.parquet``; the
+others load. Unknown files without a single fitting record are logged and
+skipped. Every other failure ends the ingest.
 """
 
 from __future__ import annotations
 
+import csv
 import logging
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.sources.catalog import COLUMN_ALIASES, conform_columns
+from marketlens.sources.csv_records import DAMAGED, read_records, split_fields
 from marketlens.sources.schemas import RAW_SCHEMAS
 
 LOG = logging.getLogger(__name__)
@@ -44,18 +42,6 @@ ALWAYS_FILLED = {
     "shop_geolocation": ("geolocation_city", "geolocation_state"),
     "shop_category_translation": ("product_category_name", "product_category_name_english"),
 }
-REJECTED = "_rejected_record"
-CSV_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "quote": '"',
-    "escape": '"',
-    "encoding": "UTF-8",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": REJECTED,
-    # An unquoted empty field is null; a quoted empty field ("") stays an empty string.
-    "nullValue": "\u0001",
-}
 
 
 def list_csv_files(spark: SparkSession, root: str) -> list[str]:
@@ -74,16 +60,10 @@ def table_name_of(path: str) -> str:
     return os.path.splitext(os.path.basename(path))[0]
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The file's records as text; one that does not fit the columns is in ``REJECTED``, which is null for all others."""
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in (*columns, REJECTED)])
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
-
-
-def typed(df: DataFrame, schema: T.StructType, filled: tuple[str, ...] = ()) -> DataFrame:
+def typed(df: DataFrame, schema: T.StructType, filled: tuple[str, ...] = (), kept: tuple[str, ...] = ()) -> DataFrame:
     """Text columns converted to the declared types; empty, NA and unparseable values become null.
 
-    NA stays a value in the text columns named by ``filled``.
+    NA stays a value in the text columns named by ``filled``. Columns named by ``kept`` stay as they are.
     """
     out = []
     for f in schema.fields:
@@ -96,15 +76,24 @@ def typed(df: DataFrame, schema: T.StructType, filled: tuple[str, ...] = ()) ->
         else:
             value = text.try_cast(f.dataType)
         out.append(value.cast(f.dataType).alias(f.name))
-    return df.select(*out)
+    return df.select(*out, *kept)
 
 
-def _header(spark: SparkSession, path: str) -> list[str] | None:
-    first = spark.read.options(**{**CSV_OPTIONS, "header": "false"}).csv(path).limit(1).collect()
-    if not first:
-        return None
-    names = [v for v in first[0] if v is not None]
-    return names if len(names) == len(first[0]) and len(set(names)) == len(names) else None
+def header_of(spark: SparkSession, path: str) -> list[str] | None:
+    """The column names in the first line of a file; none if there is no line, or a name is empty or repeated."""
+    lines = spark.read.text(path).limit(1).collect()
+    names = next(csv.reader([lines[0].value.removeprefix("\ufeff")]), []) if lines else []
+    return names if names and all(names) and len(set(names)) == len(names) else None
+
+
+def write_fitting(rows: DataFrame, reason: Column, target: str, rejects: str, columns: list[str], rejected_columns: list[str]) -> int:
+    """Write the rows without a ``reason`` to ``target`` and the others, if any, to ``rejects``; returns the number of these."""
+    seen = Observation()
+    marked = rows.withColumn("reason", reason).observe(seen, F.count("reason").alias("rejected"))
+    marked.where("reason is null").select(*columns).write.mode("overwrite").parquet(target)
+    if rejected := seen.get["rejected"]:
+        marked.where("reason is not null").select(*rejected_columns, "reason").write.mode("overwrite").parquet(rejects)
+    return rejected
 
 
 def _declared_names(header: list[str], schema: T.StructType) -> dict[str, str]:
@@ -128,27 +117,26 @@ def ingest_csv_folder(spark: SparkSession, root: str, out_root: str) -> DataFram
         raise ValueError(f"several files for the same table: {repeated}")
     results, out_root = [], out_root.rstrip("/")
     for name, path in zip(names, paths):
-        schema, header = RAW_SCHEMAS.get(name), _header(spark, path)
+        schema, header = RAW_SCHEMAS.get(name), header_of(spark, path)
         if header is None:
             if schema is not None:
                 raise ValueError(f"{path} has no usable header")
             LOG.warning("skipping %s: no usable header", path)
             continue
-        text = read_text_csv(spark, path, header)
-        rejected = text.where(F.col(REJECTED).isNotNull())
-        # The hash makes Spark parse every column; a record's fit is not known otherwise.
-        n_rejected = rejected.agg(F.count(F.lit(1)), F.max(F.xxhash64(*header))).first()[0]
-        if n_rejected and schema is None:
-            LOG.warning("skipping %s: %d records do not fit its header", path, n_rejected)
-            continue
-        if n_rejected:
-            LOG.warning("%s: %d records do not fit its header and are in %s/_rejects", path, n_rejected, out_root)
-            rejected.write.mode("overwrite").parquet(f"{out_root}/_rejects/{name}.parquet")
-        table = text.where(F.col(REJECTED).isNull()).drop(REJECTED)
+        records = read_records(spark, path).where("not first")
+        table, fits = split_fields(records, header), F.col(DAMAGED).isNull()
         if schema is not None:
-            table = typed(conform_columns(table, _declared_names(header, schema), tuple(schema.names)), schema, ALWAYS_FILLED.get(name, ()))
+            declared = conform_columns(table, _declared_names(header, schema), tuple(schema.names))
+            table = typed(declared, schema, ALWAYS_FILLED.get(name, ()), (DAMAGED,))
+        elif table.where(fits).isEmpty() and not records.isEmpty():
+            LOG.warning("skipping %s: no record fits its header", path)
+            continue
         target = f"{out_root}/{name}.parquet"
-        table.write.mode("overwrite").parquet(target)
+        rejected = write_fitting(
+            table, F.when(~fits, "wrong number of fields"), target, f"{out_root}/_rejects/{name}.parquet",
+            [c for c in table.columns if c != DAMAGED], [DAMAGED])
+        if rejected:
+            LOG.warning("%s: %d records do not fit its header and are in %s/_rejects", path, rejected, out_root)
         written = spark.read.parquet(target)
         results.append((name, written.count(), len(written.columns)))
     return spark.createDataFrame(results, "table_name string, row_count bigint, column_count int")
