@@ -130,23 +130,6 @@ def with_ntiles(
     ).select(*df.columns, *names)
 
 
-def first_n_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], n: int, buckets: int | None = None) -> DataFrame:
-    """The first ``n`` rows of each group in ``order``, with their 1-based ``rank`` inside the group.
-
-    A window per group would sort a large group in one task; here the rows are
-    ordered across the cluster by (group, order) and a row's rank is its
-    position minus the position before its group's first row, so only the
-    kept rows (at most ``n`` per group) are ever brought together.
-    """
-    keys = [F.col(g).asc_nulls_first() for g in group_cols]
-    pos = with_position(df, [*keys, *order], position="_p", buckets=buckets)
-    starts = pos.groupBy(*group_cols).agg(F.min("_p").alias("_start"))
-    starts = starts.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)], "_start")
-    cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group_cols)]
-    ranked = pos.join(starts, cond).select(*df.columns, (F.col("_p") - F.col("_start") + 1).alias("rank"))
-    return ranked.filter(F.col("rank") <= n)
-
-
 def with_rank_desc(df: DataFrame, value: str, rank: str = "rank", buckets: int | None = None) -> DataFrame:
     """SQL ``rank()`` by ``value`` descending: ties share a rank and the next rank skips.
 

@@ -113,7 +113,9 @@ def payment_rows(payments: DataFrame, orders: DataFrame, customers: DataFrame) -
 def order_payment_details(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Amount per (person, order, payment type) and the person's mean over those rows."""
     rows = payment_rows(payments, orders, customers)
-    means = rows.groupBy(PERSON).agg(decimal_mean("payment_amount").alias("customer_avg_payment"))
+    # Stored rows and means meet in a join of their own, which Spark splits where one person holds a large share of the rows.
+    rows = rows.checkpoint()
+    means = rows.groupBy(PERSON).agg(decimal_mean("payment_amount").alias("customer_avg_payment")).checkpoint()
     return rows.join(means, PERSON).select(PERSON, "order_id", "payment_type", "payment_amount", "customer_avg_payment")
 
 

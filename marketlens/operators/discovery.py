@@ -1,8 +1,8 @@
 """Key, dependency and constraint discovery over a catalog of tables.
 
-Every check that compares many column pairs is folded into one aggregation
-per table: the determinant columns of a table are stacked into one column, so
-all functional-dependency tests of a table are one shuffle, and
+Checks that compare many column pairs read every column once: links between
+tables follow from one index of all values and the columns that hold them, and
+dependencies are refuted on hashes of few values before any is tested in full.
 min/max/count replace distinct counts where "exactly one value" is all that
 is asked. Findings are DataFrames; the schema document is their union.
 """
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.expr import FLOATING_TYPES, INTEGRAL_TYPES, is_numeric_type, percent_of, type_name
-from marketlens.functions.ordering import first_n_per_group
 from marketlens.operators.quality import catalog_profile, union_all
 
 INT_RANGES = (
@@ -24,6 +23,8 @@ INT_RANGES = (
     ("int64", -(2**63), 2**63 - 1),
 )
 UINT_RANGES = (("uint8", 2**8 - 1), ("uint16", 2**16 - 1), ("uint32", 2**32 - 1), ("uint64", 2**64 - 1))
+# Rows of a table, about, on which dependencies are refuted before the others are tested in full.
+REFUTATION_ROWS = 200_000
 CHECK_NAME_PARTS = ("price", "value", "amount", "freight", "qty", "quantity", "count")
 
 
@@ -54,7 +55,9 @@ def repetitive_columns(catalog: dict[str, DataFrame], ratio: float = 0.1, top: i
     if not parts:
         return _empty(_spark(catalog), "table_name string, column_name string, distinct_ratio double, top_values array<string>")
     counts = union_all(parts).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    topped = first_n_per_group(counts, ["table_name", "column_name"], [F.col("n").desc(), F.col("value").asc()], top)
+    # Spark keeps the first rows of each column in every task before it brings them together.
+    order = Window.partitionBy("table_name", "column_name").orderBy(F.desc("n"), "value")
+    topped = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     lists = topped.groupBy("table_name", "column_name").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "value"))), lambda s: s["value"]).alias("top_values")
     )
@@ -63,40 +66,43 @@ def repetitive_columns(catalog: dict[str, DataFrame], ratio: float = 0.1, top: i
     )
 
 
+def _unrefuted_pairs(df: DataFrame, rows: int) -> dict[str, list[str]]:
+    """For each column the later columns that it may determine, as far as a bounded part of its values can tell.
+
+    A value with two different hashes of another column, or with that column always null, is proof that there is no dependency. Only
+    values that fall into the chosen part by their own hash are looked at, with hashes in place of the other columns.
+    """
+    cols = df.columns
+    part = max(1, rows // REFUTATION_ROWS)
+    hashes = df.select(*(F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(f"h{i}") for i, c in enumerate(cols)))
+    looked_at = F.array(*(F.when(F.pmod(f"h{i}", F.lit(part)) == 0, F.struct(
+        F.lit(i).alias("a"), F.col(f"h{i}").alias("value"), *(F.when(F.lit(j > i), F.col(f"h{j}")).alias(f"b{j}") for j in range(1, len(cols)))))
+        for i in range(len(cols) - 1)))
+    later = range(1, len(cols))
+    groups = hashes.select(F.inline(F.array_compact(looked_at))).groupBy("a", "value").agg(
+        *(agg(f"b{j}").alias(f"{name}{j}") for j in later for name, agg in (("lo", F.min), ("hi", F.max))))
+    refuted = groups.groupBy("a").agg(*(F.bool_or(F.col(f"lo{j}").isNull() | (F.col(f"lo{j}") != F.col(f"hi{j}"))).alias(f"r{j}") for j in later))
+    found = {r.a: r for r in refuted.collect()}
+    return {a: [cols[j] for j in range(i + 1, len(cols)) if i not in found or not found[i][f"r{j}"]] for i, a in enumerate(cols[:-1])}
+
+
 def functional_dependencies(catalog: dict[str, DataFrame]) -> DataFrame:
     """Ordered pairs (A before B) where every non-null A value has exactly one distinct non-null B value."""
     parts = []
     for name, df in catalog.items():
-        cols = df.columns
-        if len(cols) < 2:
+        if len(df.columns) < 2:
             continue
-        stacked = F.array(*[F.struct(F.lit(i).alias("a_idx"), F.col(c).cast("string").alias("a_val")) for i, c in enumerate(cols[:-1])])
-        long = df.select(F.inline(stacked), *[F.col(c).alias(f"_b{j}") for j, c in enumerate(cols)]).filter(
-            F.col("a_val").isNotNull()
-        )
-        groups = long.groupBy("a_idx", "a_val").agg(
-            *[
-                agg
-                for j in range(1, len(cols))
-                for agg in (
-                    F.count(f"_b{j}").alias(f"_n{j}"),
-                    F.min(f"_b{j}").alias(f"_lo{j}"),
-                    F.max(f"_b{j}").alias(f"_hi{j}"),
-                )
-            ]
-        )
-        holds = groups.groupBy("a_idx").agg(
-            *[F.bool_and((F.col(f"_n{j}") > 0) & (F.col(f"_lo{j}") == F.col(f"_hi{j}"))).alias(f"_h{j}") for j in range(1, len(cols))]
-        )
-        pairs = [
-            F.when(F.col("a_idx") < j, F.struct(F.lit(cols[j]).alias("dependent"), F.col(f"_h{j}").alias("holds")))
-            for j in range(1, len(cols))
-        ]
-        names = F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("a_idx") + 1)
-        exploded = holds.select(names.alias("determinant"), F.explode(F.filter(F.array(*pairs), lambda x: x.isNotNull())).alias("p"))
-        parts.append(
-            exploded.filter("p.holds").select(F.lit(name).alias("table_name"), "determinant", F.col("p.dependent").alias("dependent"))
-        )
+        for a, dependents in _unrefuted_pairs(df, df.count()).items():
+            if not dependents:
+                continue
+            known = df.where(F.col(a).isNotNull())
+            groups = known.groupBy(F.col(a).alias("_a")).agg(
+                *(agg(b).alias(f"{kind}{j}") for j, b in enumerate(dependents) for kind, agg in (("lo", F.min), ("hi", F.max))))
+            # Without a single value there is nothing to refute, and no dependency either.
+            holds = groups.agg(*(F.coalesce(F.bool_and(F.coalesce(F.col(f"lo{j}") == F.col(f"hi{j}"), F.lit(False))), F.lit(False)).alias(f"ok{j}")
+                for j in range(len(dependents))))
+            pairs = F.array(*(F.struct(F.lit(b).alias("dependent"), F.col(f"ok{j}").alias("ok")) for j, b in enumerate(dependents)))
+            parts.append(holds.select(F.lit(name).alias("table_name"), F.lit(a).alias("determinant"), F.inline(pairs)).where("ok").drop("ok"))
     if not parts:
         return _empty(_spark(catalog), "table_name string, determinant string, dependent string")
     return union_all(parts)
@@ -277,52 +283,46 @@ def foreign_key_candidates(catalog: dict[str, DataFrame], strict: bool = False)
     return out
 
 
-def _orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    keys = child.select(F.col(child_col).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-    return keys.join(parent.select(F.col(parent_col).alias("_v")), "_v", "left_anti")
-
-
-def _first_values(df: DataFrame, group: str, value: str, n: int, as_text: bool) -> DataFrame:
+def _first_values(df: DataFrame, group: str, value: str, n: int) -> DataFrame:
     """Up to ``n`` smallest values per group, in order."""
-    first = first_n_per_group(df.select(group, value), [group], [F.col(value).asc()], n)
-    v = F.col(value).cast("string") if as_text else F.col(value)
-    return first.groupBy(group).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct(F.col("rank"), v.alias("v")))), lambda s: s["v"]).alias("samples")
-    )
+    first = df.withColumn("_rank", F.row_number().over(Window.partitionBy(group).orderBy(value))).where(F.col("_rank") <= n)
+    return first.groupBy(group).agg(F.transform(F.array_sort(F.collect_list(F.struct("_rank", F.col(value).alias("v")))), lambda s: s["v"]).alias("samples"))
 
 
 def foreign_key_discovery(catalog: dict[str, DataFrame], samples: int = 5, strict: bool = False) -> DataFrame:
     """For like-named column pairs across tables: child values missing from the parent, inclusion, samples.
 
-    Equal names are included unless ``strict``; the samples are the smallest missing values.
+    Equal names are included unless ``strict``; the samples are the smallest missing values as text. Each column is read once: every
+    value is listed with the columns that hold it, and how often each such set of columns occurs decides all pairs.
     """
     pairs = foreign_key_candidates(catalog, strict)
+    schema = "child_table string, child_column string, parent_table string, parent_column string"
     if not pairs:
-        return _empty(
-            _spark(catalog),
-            "child_table string, child_column string, parent_table string, parent_column string, missing_values bigint, "
-            "is_subset boolean, samples array<string>",
-        )
-    parts = [
-        _orphans(catalog[ct], cc, catalog[pt], pc).select(F.lit(k).alias("_pair"), F.col("_v").cast("string").alias("_v"))
-        for k, (ct, cc, pt, pc) in enumerate(pairs)
-    ]
-    missing = union_all(parts)
-    counts = missing.groupBy("_pair").agg(F.count(F.lit(1)).alias("missing_values"))
-    firsts = _first_values(missing, "_pair", "_v", samples, as_text=True)
-    spark = _spark(catalog)
-    meta = spark.createDataFrame([(k, *p) for k, p in enumerate(pairs)], "_pair int, child_table string, child_column string, parent_table string, parent_column string")
-    out = meta.join(counts, "_pair", "left").join(firsts, "_pair", "left")
-    miss = F.coalesce(F.col("missing_values"), F.lit(0)).cast("long")
-    return out.select(
-        "child_table",
-        "child_column",
-        "parent_table",
-        "parent_column",
-        miss.alias("missing_values"),
-        (miss == 0).alias("is_subset"),
-        F.coalesce(F.col("samples"), F.array().cast("array<string>")).alias("samples"),
-    )
+        return _empty(_spark(catalog), f"{schema}, missing_values bigint, is_subset boolean, samples array<string>")
+    columns = sorted({pair[:2] for pair in pairs} | {pair[2:] for pair in pairs})
+    number = {column: i for i, column in enumerate(columns)}
+    kinds: dict[tuple[str, str], int] = {}
+    stacked = []
+    for table in sorted({t for t, _ in columns}):
+        held = []
+        for t, c in columns:
+            if t == table:
+                kind = catalog[t].schema[c].dataType
+                # Adding 0 turns a negative zero into the zero that it equals.
+                value = F.col(c) + F.lit(0).cast(kind) if isinstance(kind, FLOATING_TYPES) else F.col(c)
+                like = kinds.setdefault((_norm(c), kind.simpleString()), len(kinds))
+                held.append(F.struct(F.lit(like).alias("like"), value.cast("string").alias("value"), F.lit(number[t, c]).alias("column")))
+        stacked.append(catalog[table].select(F.inline(F.array(*held))).where("value is not null"))
+    holders = union_all(stacked).groupBy("like", "value").agg(F.array_sort(F.collect_set("column")).alias("holders"))
+    sets = holders.groupBy("holders").agg(F.count(F.lit(1)).alias("n"))
+    first = holders.withColumn("rank", F.row_number().over(Window.partitionBy("holders").orderBy("value"))).where(F.col("rank") <= samples)
+    few = first.groupBy("holders").agg(F.collect_list("value").alias("few"))
+    meta = _spark(catalog).createDataFrame([(*p, number[p[:2]], number[p[2:]]) for p in pairs], f"{schema}, _child int, _parent int")
+    missing = F.array_contains("holders", F.col("_child")) & ~F.array_contains("holders", F.col("_parent"))
+    # One row per set of columns that share a value, far fewer than values.
+    found = meta.join(F.broadcast(sets.join(few, "holders")), missing, "left").groupBy(*meta.columns).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("missing_values"), F.slice(F.array_sort(F.flatten(F.collect_list("few"))), 1, samples).alias("samples"))
+    return found.select(*meta.columns[:4], "missing_values", (F.col("missing_values") == 0).alias("is_subset"), "samples")
 
 
 def referential_integrity(children: dict[str, tuple[DataFrame, str]], zip_ref: DataFrame, samples: int = 10) -> DataFrame:
@@ -342,7 +342,7 @@ def referential_integrity(children: dict[str, tuple[DataFrame, str]], zip_ref: D
         ]
     )
     orphans = union_all([orphan.select(F.lit(entity).alias("child_table"), "_v") for entity, _, orphan in parts])
-    firsts = _first_values(orphans, "child_table", "_v", samples, as_text=False)
+    firsts = _first_values(orphans, "child_table", "_v", samples)
     out = counts.join(firsts, "child_table", "left")
     return out.select(
         "child_table",
@@ -355,9 +355,8 @@ def referential_integrity(children: dict[str, tuple[DataFrame, str]], zip_ref: D
 
 def infer_constraints(catalog: dict[str, DataFrame]) -> DataFrame:
     """NOT NULL and UNIQUE for id columns, and CHECK >= 0 for non-negative amount-like numeric columns."""
-    profile = catalog_profile(catalog)
-    lname = F.lower(F.col("column_name"))
-    ids = profile.filter(lname.contains("id") & (F.col("null_count") == 0))
+    named = {t: df.select(*(c for c in df.columns if "id" in c.lower())) for t, df in catalog.items()}
+    ids = catalog_profile({t: df for t, df in named.items() if df.columns} or named).where("null_count = 0")
     not_null = ids.select("table_name", "column_name", F.lit("NOT NULL").alias("constraint_type"))
     unique = ids.filter(F.col("distinct_count") == F.col("non_null_count")).select(
         "table_name", "column_name", F.lit("UNIQUE").alias("constraint_type")

@@ -51,10 +51,12 @@ def zip_reference(geolocation: DataFrame, high: int = 50, medium: int = 10) -> D
         & ~F.isnan(lng)
     )
     n = F.count(F.lit(1))
-    ref = g.groupBy(
-        F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"), F.col("geolocation_state").alias("state")
-    ).agg(
-        F.mode("geolocation_city", deterministic=True).alias("canonical_city_name"),
+    place = [F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"), F.col("geolocation_state").alias("state")]
+    # City names are counted apart, so that no task collects the names of a zip prefix.
+    names = g.where(F.col("geolocation_city").isNotNull()).groupBy(*place, F.col("geolocation_city").alias("_city")).agg(n.alias("_n"))
+    cities = names.groupBy("zip_code_prefix", "state").agg(
+        F.min(F.struct(-F.col("_n"), "_city"))["_city"].alias("canonical_city_name"), n.alias("city_name_variations"))
+    coordinates = g.groupBy(*place).agg(
         F.avg(lat).alias("avg_latitude"),
         F.min(lat).alias("min_latitude"),
         F.max(lat).alias("max_latitude"),
@@ -64,8 +66,10 @@ def zip_reference(geolocation: DataFrame, high: int = 50, medium: int = 10) -> D
         F.when(n > 1, F.stddev_samp(lat)).otherwise(F.lit(0.0)).alias("latitude_stddev"),
         F.when(n > 1, F.stddev_samp(lng)).otherwise(F.lit(0.0)).alias("longitude_stddev"),
         n.alias("coordinate_samples"),
-        F.count_distinct("geolocation_city").alias("city_name_variations"),
     )
+    measured = [c for c in coordinates.columns if c not in ("zip_code_prefix", "state")]
+    ref = coordinates.join(cities, ["zip_code_prefix", "state"], "left").select(
+        "zip_code_prefix", "state", "canonical_city_name", *measured, F.coalesce("city_name_variations", F.lit(0).cast("long")).alias("city_name_variations"))
     lat_km = F.round((F.col("max_latitude") - F.col("min_latitude")) * KM_PER_DEGREE, 2)
     lon_km = F.round(
         (F.col("max_longitude") - F.col("min_longitude")) * KM_PER_DEGREE * F.cos(F.radians("avg_latitude")), 2

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.ordering import first_n_per_group, lag_by_day, with_ntiles, with_position, with_rank_desc
+from marketlens.functions.ordering import lag_by_day, with_ntiles, with_position, with_rank_desc
 from marketlens.functions.stats import grouped_quantiles
 
 
@@ -57,12 +57,6 @@ def test_quantiles_match_percentile(data):
         assert [round(x, 12) for x in (r.a, r.b, r.c, r.d, r.e)] == [round(x, 12) for x in r.p]
 
 
-def test_first_n_per_group(data):
-    got = first_n_per_group(data, ["v"], [F.col("x").desc()], 3, buckets=4)
-    ref = data.withColumn("rn", F.row_number().over(Window.partitionBy("v").orderBy(F.col("x").desc()))).filter("rn <= 3")
-    assert sorted((r.k, r.rank) for r in got.collect()) == sorted((r.k, r.rn) for r in ref.collect())
-
-
 def test_lag_by_day_equals_plain_lag(spark):
     rng = random.Random(3)
     base = dt.datetime(2018, 1, 1)
