@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.expr import distinct_rows, flag, money_sum, ratio_percent
+from marketlens.functions.expr import distinct_rows, flag, fractional_days_between, money_sum, ratio_percent
 from marketlens.operators import geo
 from marketlens.operators.cleaning import translate_categories
 from marketlens.operators.kpi import unique_orders
@@ -54,8 +54,56 @@ def sales_mart(orders: DataFrame, items: DataFrame, customers: DataFrame, seller
         "customer_unique_id", "customer_state", "customer_city", "seller_state", "seller_city", "product_category_name_english")
 
 
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
+    """Distance between two points in degrees, by the haversine formula, on which equal points are exactly 0 apart."""
+    half = lambda a, b: F.sin((F.radians(b) - F.radians(a)) / 2)
+    h = half(lat_a, lat_b) ** 2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(lng_a, lng_b) ** 2
+    # Rounding can lift opposite points just above 1; a missing coordinate gives no distance.
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h)))
+
+
+def delivery_routes(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller state and customer state: delivered parcels, their mean distance, freight and delivery time, and the share of late ones.
+
+    A parcel is everything that one seller sends for one order. ``customers`` and ``sellers`` come with the mean coordinates of
+    their zip prefix.
+    """
+    delivered = unique_orders(orders, "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
+    delivered = delivered.where("order_status = 'delivered'").select(
+        "order_id", "customer_id", _is_late().alias("late"), fractional_days_between("order_purchase_timestamp", "order_delivered_customer_date").alias("days"))
+    parcels = distinct_rows(items, "order_id").groupBy("order_id", "seller_id").agg(F.coalesce(F.sum("freight_value"), F.lit(0)).alias("freight"))
+    place = lambda people, kind: people.dropDuplicates([f"{kind}_id"]).select(
+        f"{kind}_id", f"{kind}_state", F.col("avg_latitude").alias(f"{kind}_lat"), F.col("avg_longitude").alias(f"{kind}_lng"))
+    sent = parcels.join(delivered, "order_id").join(place(customers, "customer"), "customer_id").join(place(sellers, "seller"), "seller_id")
+    parcel_count = F.count(F.lit(1))
+    return sent.groupBy("seller_state", "customer_state").agg(
+        parcel_count.alias("parcel_count"),
+        F.avg(great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")).alias("avg_distance_km"),
+        F.try_divide(F.sum("freight").cast("double"), parcel_count.cast("double")).alias("avg_freight"),
+        F.avg("days").alias("avg_delivery_days"),
+        ratio_percent(F.count_if("late"), parcel_count).alias("late_percent"))
+
+
 # ------------------------------------------------ reference SQL (DuckDB dialect)
 
+DELIVERY_ROUTES_SQL = f"""
+WITH o AS (SELECT DISTINCT * FROM shop_orders WHERE order_status = 'delivered'),
+p AS (SELECT order_id, seller_id, coalesce(sum(freight_value), 0)::DOUBLE AS freight FROM (SELECT DISTINCT * FROM shop_order_items) GROUP BY 1, 2),
+c AS (SELECT DISTINCT customer_id, customer_state, avg_latitude AS lat, avg_longitude AS lng FROM ({geo.CUSTOMERS_GEO_ENRICH_SQL})),
+s AS (SELECT DISTINCT seller_id, seller_state, avg_latitude AS lat, avg_longitude AS lng FROM ({geo.SELLERS_GEO_ENRICH_SQL}))
+SELECT seller_state, customer_state, count(*) AS parcel_count,
+       avg(2 * 6371 * asin(sqrt(least(1, sin(radians(c.lat - s.lat) / 2) ^ 2
+           + cos(radians(s.lat)) * cos(radians(c.lat)) * sin(radians(c.lng - s.lng) / 2) ^ 2))))
+           FILTER (s.lat IS NOT NULL AND s.lng IS NOT NULL AND c.lat IS NOT NULL AND c.lng IS NOT NULL) AS avg_distance_km,
+       avg(freight) AS avg_freight,
+       avg(date_diff('microsecond', order_purchase_timestamp, order_delivered_customer_date) / 86400000000.0::DOUBLE) AS avg_delivery_days,
+       100.0::DOUBLE * count(*) FILTER (order_delivered_customer_date > order_estimated_delivery_date) / count(*) AS late_percent
+FROM p JOIN o USING (order_id) JOIN c USING (customer_id) JOIN s USING (seller_id) GROUP BY 1, 2
+"""
+
 SELLER_DELIVERY_PERFORMANCE_SQL = """
 WITH o AS (SELECT DISTINCT * FROM shop_orders WHERE order_status = 'delivered'),
 r AS (SELECT order_id, sum(review_score) AS points, count(*) AS n

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import geo, marts
+from marketlens.operators import baskets, geo, marts
 from marketlens.session import scratch_path
 from marketlens.sources.catalog import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PRODUCTS, REVIEWS, SELLERS, TRANSLATION, read_table
+from marketlens.sources.warehouse import table_sink
 
 
 def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -14,10 +15,21 @@ def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_mart(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Write the wide sales table to ``target`` (a new folder below the checkpoint root by default) and read it back."""
+    """Replace the wide sales table at ``target`` (a new folder below the checkpoint root by default) and read it back."""
     orders, items, customers, sellers, products = (read_table(spark, root, t) for t in (ORDERS, ITEMS, CUSTOMERS, SELLERS, PRODUCTS))
     zip_ref = geo.zip_reference(read_table(spark, root, GEOLOCATION))
     table = marts.sales_mart(orders, items, customers, sellers, products, zip_ref, read_table(spark, root, TRANSLATION))
     path = target or scratch_path(spark, "sales-mart")
-    table.write.parquet(path)
+    table_sink(table, path)
     return spark.read.parquet(path)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.bought_together(read_table(spark, root, ITEMS))
+
+
+def delivery_routes(spark: SparkSession, root: str) -> DataFrame:
+    zip_ref = geo.zip_reference(read_table(spark, root, GEOLOCATION))
+    customers = geo.customers_geo_enrich(read_table(spark, root, CUSTOMERS), zip_ref)
+    sellers = geo.sellers_geo_enrich(read_table(spark, root, SELLERS), zip_ref)
+    return marts.delivery_routes(read_table(spark, root, ORDERS), read_table(spark, root, ITEMS), customers, sellers)
