@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import discovery, geo
+from marketlens.session import lasting_path
 from marketlens.sources.catalog import CUSTOMERS, GEOLOCATION, SELLERS, load_catalog, read_table
+from marketlens.sources.documents import write_document
 
 
 def _children(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, str]]:
@@ -63,6 +65,7 @@ def table_structure(spark: SparkSession, root: str) -> DataFrame:
     return discovery.table_structure(load_catalog(spark, root))
 
 
-def schema_discovery_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every schema finding of the catalog in one long table (section, table, subject, JSON detail)."""
-    return discovery.schema_findings(load_catalog(spark, root), _zip_ref(spark, root), _children(spark, root))
+def schema_discovery_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write every schema finding of the catalog, as a table and as a document, below ``target`` and return them."""
+    findings = discovery.schema_findings(load_catalog(spark, root), _zip_ref(spark, root), _children(spark, root))
+    return write_document(findings, "subject", "Schema findings", target or lasting_path(spark, "schema-findings", root))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import customers as cust
 from marketlens.operators import quality
+from marketlens.session import lasting_path
 from marketlens.sources.catalog import (
     CUSTOMERS,
     ITEMS,
@@ -17,6 +18,7 @@ from marketlens.sources.catalog import (
     load_catalog,
     read_table,
 )
+from marketlens.sources.documents import write_document
 
 
 def missing_values(spark: SparkSession, root: str) -> DataFrame:
@@ -98,5 +100,7 @@ def cramers_v(spark: SparkSession, root: str) -> DataFrame:
     return quality.cramers_v(read_table(spark, root, PAYMENTS), "payment_type", "payment_installments")
 
 
-def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.data_quality_report(load_catalog(spark, root))
+def data_quality_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the data-quality report, as a table and as a document, below ``target`` and return its findings."""
+    target = target or lasting_path(spark, "data-quality", root)
+    return write_document(quality.data_quality_report(load_catalog(spark, root)), "column_name", "Data quality", target)

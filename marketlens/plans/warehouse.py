@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import cleaning, customers, finance, geo, kpi, quality
-from marketlens.session import checkpoint_root, scratch_path
+from marketlens.operators.dashboards import dashboard_points
+from marketlens.plans import discovery as discovery_jobs
+from marketlens.plans import quality as quality_jobs
+from marketlens.session import lasting_path
 from marketlens.sources import sql as sql_source
 from marketlens.sources.catalog import (
     CUSTOMERS,
@@ -24,7 +27,10 @@ from marketlens.sources.catalog import (
     TRANSLATION,
     load_catalog,
     read_table,
+    table_path,
 )
+from marketlens.sources.releases import publish, read_release
+from marketlens.sources.schemas import WAREHOUSE_SCHEMAS
 from marketlens.sources.warehouse import PRIMARY_KEYS, constraint_check as check, table_sink, warehouse_load as load
 
 LOG = logging.getLogger(__name__)
@@ -57,7 +63,7 @@ def warehouse_load(spark: SparkSession, root: str, target: str | None = None) ->
     The default folder below the checkpoint root follows from ``root``, so a rerun replaces what an earlier run left.
     The counts are stored beside the tables as ``constraint_violations``.
     """
-    target = target or f"{checkpoint_root(spark)}/warehouse-{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+    target = target or lasting_path(spark, "warehouse", root)
     table_sink(constraint_check(spark, root), f"{target.rstrip('/')}/constraint_violations")
     return load(curated_tables(spark, root), target)
 
@@ -67,142 +73,144 @@ def sql_query(spark: SparkSession, root: str, text: str = sql_source.DASHBOARD_D
     return sql_source.run_sql(spark, load_catalog(spark, root), text)
 
 
-def _done(spark: SparkSession, marker: str) -> bool:
-    try:
-        return spark.read.parquet(marker).count() == 1
-    except Exception:
-        return False
+MARKER = "stage string, inputs long, outputs array<struct<layer:string,table_name:string,fmt:string>>"
+
 
+def input_version(spark: SparkSession, root: str) -> int:
+    """A number that changes with the names, sizes and times of the input files; their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(root, t) for t in TABLES])
+    return files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0] or 0
 
-def _mark(spark: SparkSession, marker: str, stage: str) -> None:
-    spark.createDataFrame([(stage,)], "stage string").write.mode("overwrite").parquet(marker)
+
+def _outputs_of(spark: SparkSession, marker: str, inputs: int) -> list | None:
+    """What a stage wrote, if it was completed for these inputs."""
+    try:
+        rows = spark.read.schema(MARKER).parquet(marker).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return next((row.outputs for row in rows if row.inputs == inputs), None)
 
 
 def raw_to_warehouse(spark: SparkSession, root: str, out_root: str | None = None, stop_after: str | None = None) -> DataFrame:
     """The whole batch flow, stage by stage, each stage's output written before the next reads it.
 
-    Stages: profile (quality reports on the raw tables), clean (products and
-    reviews), geography (zip reference, customers, sellers), finance
-    (orders, items, payments), load (the seven warehouse tables) and reports
-    (KPIs over the warehouse), then exports (CSV exports of order intervals,
-    payment ranks and payment details; the reconciliation, seller anomaly,
-    standardised and de-duplicated tables; the removed product rows). A stage records completion only after all its
-    outputs are written; a rerun with the same ``out_root`` skips completed
-    stages and overwrites the outputs of an interrupted one, so a stop at any
-    point loses nothing and duplicates nothing. ``stop_after`` ends the run
+    Stages: profile (the data-quality document), clean (products and reviews),
+    geography (zip reference, customers, sellers), finance (orders, items,
+    payments), load (the seven warehouse tables), dashboards (all charts over
+    the warehouse, published together), structure (the schema document), then
+    exports (CSV exports of order intervals, payment ranks and payment
+    details; the reconciliation, seller anomaly, standardised and
+    de-duplicated tables; the removed product rows).
+
+    The default output folder follows from ``root``. A stage records completion
+    only after all its outputs are written; a rerun skips the stages that were
+    completed for the same input files and overwrites the outputs of an
+    interrupted one, so a stop at any point loses nothing and duplicates
+    nothing, and changed inputs are processed anew. ``stop_after`` ends the run
     after the named stage. Returns the rows of every output written so far.
     """
-    out = (out_root or scratch_path(spark, "raw-to-warehouse")).rstrip("/")
-    curated, reports, wh = f"{out}/curated", f"{out}/reports", f"{out}/warehouse"
+    out = (out_root or lasting_path(spark, "raw-to-warehouse", root)).rstrip("/")
+    raw, inputs = load_catalog(spark, root), input_version(spark, root)
+    curated, wh = f"{out}/curated", f"{out}/warehouse"
+    written: list[tuple[str, str, str]] = []
+
+    def sink(table: DataFrame, layer: str, name: str, fmt: str = "parquet") -> None:
+        table_sink(table, f"{out}/{layer}/{name}", fmt=fmt)
+        written.append((layer, name, fmt))
 
     def stage_profile() -> None:
-        catalog = load_catalog(spark, root)
-        table_sink(quality.missing_values(catalog), f"{reports}/missing_values")
-        table_sink(quality.duplicate_rows(catalog), f"{reports}/duplicate_rows")
-        table_sink(quality.quality_summary(catalog), f"{reports}/quality_summary")
-        table_sink(quality.cleaning_recommendations(catalog), f"{reports}/cleaning_recommendations")
-        table_sink(quality.date_consistency(catalog[ORDERS]), f"{reports}/date_consistency")
+        quality_jobs.data_quality_report(spark, root, f"{out}/documents/data_quality")
+        written.append(("documents", "data_quality/findings", "parquet"))
 
     def stage_clean() -> None:
-        products, medians = cleaning.products_clean(read_table(spark, root, PRODUCTS), read_table(spark, root, TRANSLATION))
-        table_sink(products, f"{curated}/products")
-        table_sink(medians, f"{reports}/product_medians")
-        table_sink(cleaning.reviews_clean(read_table(spark, root, REVIEWS)), f"{curated}/reviews")
+        products, medians = cleaning.products_clean(raw[PRODUCTS], raw[TRANSLATION])
+        sink(products, "curated", "products")
+        sink(medians, "reports", "product_medians")
+        sink(cleaning.reviews_clean(raw[REVIEWS]), "curated", "reviews")
 
     def stage_geography() -> None:
-        table_sink(geo.zip_reference(read_table(spark, root, GEOLOCATION)), f"{curated}/zip_reference")
+        sink(geo.zip_reference(raw[GEOLOCATION]), "curated", "zip_reference")
         zip_ref = spark.read.parquet(f"{curated}/zip_reference")
-        table_sink(geo.customers_geo_enrich(read_table(spark, root, CUSTOMERS), zip_ref), f"{curated}/customers")
-        table_sink(geo.sellers_geo_enrich(read_table(spark, root, SELLERS), zip_ref), f"{curated}/sellers")
+        sink(geo.customers_geo_enrich(raw[CUSTOMERS], zip_ref), "curated", "customers")
+        sink(geo.sellers_geo_enrich(raw[SELLERS], zip_ref), "curated", "sellers")
 
     def stage_finance() -> None:
-        orders, items, payments = (read_table(spark, root, t) for t in (ORDERS, ITEMS, PAYMENTS))
-        clean_orders, taxed_items, repaired = finance.financial_cleaning(orders, items, payments)
-        table_sink(clean_orders, f"{curated}/orders")
-        table_sink(taxed_items, f"{curated}/order_items")
-        table_sink(repaired, f"{curated}/payments")
-        table_sink(finance.financial_cleaning_report(orders, items, payments), f"{reports}/financial_cleaning")
+        tables = raw[ORDERS], raw[ITEMS], raw[PAYMENTS]
+        for name, table in zip(("orders", "order_items", "payments"), finance.financial_cleaning(*tables)):
+            sink(table, "curated", name)
+        sink(finance.financial_cleaning_report(*tables), "reports", "financial_cleaning")
 
     def stage_load() -> None:
-        names = ("orders", "order_items", "payments", "reviews", "customers", "sellers", "products")
-        tables = {n: spark.read.parquet(f"{curated}/{n}") for n in names}
-        table_sink(check({f"shop_{n}": t for n, t in tables.items()}), f"{reports}/constraint_check")
+        tables = {name: spark.read.parquet(f"{curated}/{name}") for name in WAREHOUSE_SCHEMAS}
+        sink(check({f"shop_{n}": t for n, t in tables.items()}), "reports", "constraint_check")
         load(tables, wh)
+        written.extend(("warehouse", name, "parquet") for name in tables)
+
+    def stage_dashboards() -> None:
+        orders, items, products = (spark.read.parquet(f"{wh}/{n}") for n in ("orders", "order_items", "products"))
+        publish(dashboard_points(orders, items, products, raw[TRANSLATION]), f"{out}/dashboards")
+        sink(kpi.headline_metrics(orders, items), "reports", "headline_metrics")
 
-    def stage_reports() -> None:
-        orders, items = spark.read.parquet(f"{wh}/orders"), spark.read.parquet(f"{wh}/order_items")
-        table_sink(kpi.revenue_monthly(orders, items), f"{reports}/revenue_monthly")
-        table_sink(kpi.headline_metrics(orders, items), f"{reports}/headline_metrics")
-        table_sink(kpi.cohort_retention(orders), f"{reports}/cohort_retention")
+    def stage_structure() -> None:
+        discovery_jobs.schema_discovery_report(spark, root, f"{out}/documents/schema")
+        written.append(("documents", "schema/findings", "parquet"))
 
     def stage_exports() -> None:
-        raw = load_catalog(spark, root)
         orders, items, payments, people = raw[ORDERS], raw[ITEMS], raw[PAYMENTS], raw[CUSTOMERS]
-        exports = f"{out}/exports"
-        table_sink(customers.order_intervals(orders, people), f"{exports}/order_intervals", fmt="csv")
-        table_sink(customers.customer_payment_rank(payments, orders, people), f"{exports}/customer_payment_rank", fmt="csv")
-        table_sink(customers.order_payment_details(payments, orders, people), f"{exports}/order_payment_details", fmt="csv")
-        table_sink(finance.order_reconciliation(orders, items, payments), f"{curated}/order_reconciliation")
+        sink(customers.order_intervals(orders, people), "exports", "order_intervals", "csv")
+        sink(customers.customer_payment_rank(payments, orders, people), "exports", "customer_payment_rank", "csv")
+        sink(customers.order_payment_details(payments, orders, people), "exports", "order_payment_details", "csv")
+        sink(finance.order_reconciliation(orders, items, payments), "curated", "order_reconciliation")
         zip_ref = spark.read.parquet(f"{curated}/zip_reference")
-        table_sink(geo.seller_city_anomalies(raw[SELLERS], zip_ref), f"{curated}/seller_city_anomalies")
-        table_sink(geo.customer_city_standardize(people, zip_ref), f"{curated}/customers_standardized")
-        table_sink(geo.seller_city_standardize(raw[SELLERS], zip_ref), f"{curated}/sellers_standardized")
-        table_sink(cleaning.translate_categories(raw[PRODUCTS], raw[TRANSLATION]), f"{curated}/products_translated")
-        table_sink(cleaning.products_removed(raw[PRODUCTS]), f"{reports}/products_removed")
+        sink(geo.seller_city_anomalies(raw[SELLERS], zip_ref), "curated", "seller_city_anomalies")
+        sink(geo.customer_city_standardize(people, zip_ref), "curated", "customers_standardized")
+        sink(geo.seller_city_standardize(raw[SELLERS], zip_ref), "curated", "sellers_standardized")
+        sink(cleaning.translate_categories(raw[PRODUCTS], raw[TRANSLATION]), "curated", "products_translated")
+        sink(cleaning.products_removed(raw[PRODUCTS]), "reports", "products_removed")
         for name, table in cleaning.deduplicated(raw).items():
-            table_sink(table, f"{curated}/deduplicated/{name}")
-
-    stages = [
-        ("profile", stage_profile),
-        ("clean", stage_clean),
-        ("geography", stage_geography),
-        ("finance", stage_finance),
-        ("load", stage_load),
-        ("reports", stage_reports),
-        ("exports", stage_exports),
-    ]
-    for name, run in stages:
+            sink(table, "curated", f"deduplicated/{name}")
+
+    stages = {
+        "profile": stage_profile,
+        "clean": stage_clean,
+        "geography": stage_geography,
+        "finance": stage_finance,
+        "load": stage_load,
+        "dashboards": stage_dashboards,
+        "structure": stage_structure,
+        "exports": stage_exports,
+    }
+    outputs = []
+    for name, run in stages.items():
         marker = f"{out}/_stages/{name}"
-        if _done(spark, marker):
-            LOG.info("stage %s already complete", name)
-        else:
+        done = _outputs_of(spark, marker, inputs)
+        if done is None:
+            written.clear()
             run()
-            _mark(spark, marker, name)
+            done = list(written)
+            spark.createDataFrame([(name, inputs, done)], MARKER).coalesce(1).write.mode("overwrite").parquet(marker)
+        else:
+            LOG.info("stage %s already complete", name)
+        outputs += [tuple(entry) for entry in done]
         if name == stop_after:
             break
-    return written_outputs(spark, out)
-
-
-def written_outputs(spark: SparkSession, out: str) -> DataFrame:
-    """Rows of every table written below ``out`` (curated, warehouse and reports)."""
-    groups = {
-        "curated": (
-            "products", "reviews", "zip_reference", "customers", "sellers", "orders", "order_items", "payments",
-            "order_reconciliation", "seller_city_anomalies", "customers_standardized", "sellers_standardized",
-            "products_translated", *[f"deduplicated/{t}" for t in TABLES],
-        ),
-        "warehouse": ("orders", "order_items", "payments", "reviews", "customers", "sellers", "products"),
-        "reports": (
-            "missing_values", "duplicate_rows", "quality_summary", "cleaning_recommendations", "date_consistency",
-            "product_medians", "financial_cleaning", "constraint_check", "revenue_monthly", "headline_metrics", "cohort_retention",
-            "products_removed",
-        ),
-    }
+    return row_counts(spark, out, outputs)
+
+
+def row_counts(spark: SparkSession, out: str, outputs: list[tuple[str, str, str]]) -> DataFrame:
+    """Rows of every output, given by its layer, name and format; one that cannot be read is an error."""
+    options = {"header": "true", "escape": '"', "multiLine": "true"}
     parts = []
-    csv_exports = ("order_intervals", "customer_payment_rank", "order_payment_details")
-    for n in csv_exports:
-        try:
-            df = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(f"{out}/exports/{n}")
-        except Exception:
-            continue
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("exports").alias("layer"), F.lit(n).alias("table_name"), "row_count"))
-    for layer, names in groups.items():
-        for n in names:
-            try:
-                df = spark.read.parquet(f"{out}/{layer}/{n}")
-            except Exception:
-                continue
-            parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(layer).alias("layer"), F.lit(n).alias("table_name"), "row_count"))
-    if not parts:
-        return spark.createDataFrame([], "layer string, table_name string, row_count bigint")
+    for layer, name, fmt in outputs:
+        table = (spark.read.options(**options) if fmt == "csv" else spark.read).format(fmt).load(f"{out}/{layer}/{name}")
+        parts.append(table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"))
     return quality.union_all(parts)
+
+
+def dashboard_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Compute the points of all dashboards, publish them together below ``target`` and return them as published."""
+    target = target or lasting_path(spark, "dashboards", root)
+    publish(dashboard_points(*(read_table(spark, root, t) for t in (ORDERS, ITEMS, PRODUCTS, TRANSLATION))), target)
+    return quality.union_all([points.select(F.lit(name).alias("dashboard"), "*") for name, points in read_release(spark, target).items()])

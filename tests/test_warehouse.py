@@ -1,10 +1,15 @@
 import os
+import pathlib
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators.dashboards import DASHBOARD_POINTS_SQL
+from marketlens.plans import quality
 from marketlens.plans import warehouse as jobs
+from marketlens.sources import releases
 from marketlens.sources import sql as sql_source
 from marketlens.sources import warehouse
 from marketlens.sources.schemas import WAREHOUSE_SCHEMAS
@@ -41,27 +46,61 @@ def test_warehouse_load_types_counts_and_rerun(spark):
     assert payments.filter(F.col("is_free_voucher").isNull()).count() == 0
 
 
-def test_raw_to_warehouse_resumes_after_a_stop(spark):
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    stopped = tempfile.mkdtemp(prefix="flow-test-")
-    partial = {(r.layer, r.table_name): r.row_count for r in jobs.raw_to_warehouse(spark, root, stopped, stop_after="geography").collect()}
+def counts(rows):
+    return {(r.layer, r.table_name): r.row_count for r in rows.collect()}
+
+
+@pytest.fixture(scope="module")
+def whole_run(spark, sf0001, tmp_path_factory):
+    """The output folder and row counts of a run without a stop."""
+    out = str(tmp_path_factory.mktemp("flow"))
+    return out, counts(jobs.raw_to_warehouse(spark, sf0001, out))
+
+
+def test_raw_to_warehouse_resumes_after_a_stop(spark, sf0001, tmp_path, whole_run):
+    partial = counts(jobs.raw_to_warehouse(spark, sf0001, str(tmp_path), stop_after="geography"))
     assert ("warehouse", "orders") not in partial
-    resumed = {(r.layer, r.table_name): r.row_count for r in jobs.raw_to_warehouse(spark, root, stopped).collect()}
-    fresh = {(r.layer, r.table_name): r.row_count for r in jobs.raw_to_warehouse(spark, root, tempfile.mkdtemp(prefix="flow-test-")).collect()}
-    assert resumed == fresh
-    assert ("warehouse", "orders") in fresh and ("reports", "revenue_monthly") in fresh
-    again = {(r.layer, r.table_name): r.row_count for r in jobs.raw_to_warehouse(spark, root, stopped).collect()}
-    assert again == fresh
-
-
-def test_exports_round_trip(spark):
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    out = tempfile.mkdtemp(prefix="flow-test-")
-    written = {(r.layer, r.table_name): r.row_count for r in jobs.raw_to_warehouse(spark, root, out).collect()}
-    assert written[("exports", "order_intervals")] == jobs.curated_tables(spark, root)["orders"].sparkSession.read.parquet(
-        f"{root}/shop_orders.parquet"
-    ).join(spark.read.parquet(f"{root}/shop_customers.parquet").select("customer_id").distinct(), "customer_id").select("order_id").distinct().count()
+    resumed = counts(jobs.raw_to_warehouse(spark, sf0001, str(tmp_path)))
+    assert resumed == whole_run[1]
+    assert ("warehouse", "orders") in resumed and ("documents", "schema/findings") in resumed
+    assert counts(jobs.raw_to_warehouse(spark, sf0001, str(tmp_path))) == resumed
+
+
+def test_exports_round_trip(spark, sf0001, whole_run):
+    out, written = whole_run
+    orders, people = spark.read.parquet(f"{sf0001}/shop_orders.parquet"), spark.read.parquet(f"{sf0001}/shop_customers.parquet")
+    assert written["exports", "order_intervals"] == orders.join(people, "customer_id", "left_semi").select("order_id").distinct().count()
     ranks = spark.read.option("header", "true").csv(f"{out}/exports/customer_payment_rank")
     assert ranks.columns == ["customer_unique_id", "total_payment", "payment_rank"]
-    dedup = spark.read.parquet(f"{out}/curated/deduplicated/shop_orders")
-    assert dedup.count() == spark.read.parquet(f"{root}/shop_orders.parquet").distinct().count()
+    assert spark.read.parquet(f"{out}/curated/deduplicated/shop_orders").count() == orders.distinct().count()
+
+
+def test_changed_inputs_are_processed_anew(spark, sf0001, tmp_path):
+    tables = [str(p) for p in pathlib.Path(sf0001).glob("shop_*.parquet")]
+    for path in tables:
+        shutil.copy(path, tmp_path)
+    rows = lambda: {(r.layer, r.table_name): r.row_count for r in jobs.raw_to_warehouse(spark, str(tmp_path), str(tmp_path / "out"), stop_after="clean").collect()}
+    before = rows()
+    spark.read.parquet(f"{sf0001}/shop_products.parquet").limit(0).toPandas().to_parquet(tmp_path / "shop_products.parquet")
+    assert rows()["curated", "products"] == 0 < before["curated", "products"]
+
+
+def test_dashboards_match_sql_and_switch_at_once(spark, sf0001, tmp_path, monkeypatch):
+    target = str(tmp_path / "dashboards")
+    points = jobs.dashboard_refresh(spark, sf0001, target)
+    assert_same(points, sf0001, DASHBOARD_POINTS_SQL, rel=1e-7)
+    assert points.select("chart").distinct().count() == 10
+    # A refresh that fails half way leaves what was published.
+    failing = {"sales": points, "customer": points.select(F.raise_error(F.lit("stopped")))}
+    with pytest.raises(Exception, match="stopped"):
+        releases.publish(failing, target)
+    assert releases.read_release(spark, target).keys() == {"sales", "customer", "cohort"}
+    assert releases.publish({"sales": points}, target) == 2
+    assert releases.read_release(spark, target)["sales"].count() == points.count()
+
+
+def test_documents_are_written(spark, sf0001, tmp_path):
+    findings = quality.data_quality_report(spark, sf0001, str(tmp_path / "q"))
+    text = "\n".join(r.value for r in spark.read.text(str(tmp_path / "q/document")).collect())
+    assert text.startswith("# Data quality") and "## Missing Values" in text
+    assert text.count("\n- ") == findings.count()
