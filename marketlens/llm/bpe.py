@@ -19,6 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,10 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
+# Marks borders between pieces; texts that hold this character are split one by one.
+BORDER = "\U0010ffff"
+
+
 def _byte_letters() -> dict[str, int]:
     """Vocabulary files write printable bytes as themselves and the others as letters from U+0100 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -64,6 +69,7 @@ class PrefixEncoder:
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.tokens: pa.Array | None = None
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether the text of both tokens is encoded as just these two.
@@ -95,18 +101,21 @@ class PrefixEncoder:
 
     def encode_words(self, words: set[bytes]) -> dict[bytes, list[int]]:
         """Token ids of each word."""
-        ending, follows, out = self.endings.get, self.may_follow, {}
+        ending, whole, follows, out = self.endings.get, self.ids.get, self.may_follow, {}
         last, before = [-1], b""
         for word in sorted(words):
             shared = len(os.path.commonprefix((before, word)))
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
+                if (token := whole(word[:end])) is not None:
+                    last.append(token)
+                    continue
                 fitting, start = [], end - 1
                 while start >= 0 and (token := ending(word[start:end])) is not None:
                     if token >= 0:
                         fitting.append((start, token))
                     start -= 1
-                last.append(next(t for s, t in reversed(fitting) if s == 0 or follows(last[s], t)))
+                last.append(next(t for s, t in reversed(fitting) if follows(last[s], t)))
             tokens, end = [], len(word)
             while end:
                 tokens.append(last[end])
@@ -121,27 +130,53 @@ class PrefixEncoder:
             return [c for i, p in enumerate(parts) for c in ([p] if i % 2 else CHUNK.findall(p))]
         return CHUNK.findall(text)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """For each text its ids as 32-bit integers."""
-        split = [self._chunks(t) for t in texts]
-        found = set().union(*split)
+    def _split(self, texts: list[str]) -> pa.ListArray:
+        """The pieces of each text."""
+        whole = pa.array(texts, pa.string())
+        if any(pc.any(pc.match_substring(whole, s)).as_py() for s in (BORDER, *self.special)):
+            return pa.array([self._chunks(t) for t in texts], pa.list_(pa.string()))
+        # Arrow marks where white space begins and cuts there; an empty piece has no tokens.
+        return pc.split_pattern(pc.replace_substring_regex(whole, f"([{SPACE}]+)", BORDER + r"\1"), BORDER)
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """For each text its ids."""
+        split = self._split(texts)
+        coded = split.flatten().dictionary_encode()
+        found = coded.dictionary.to_pylist()
         if len(self.known) > self.MOST_CHUNKS:
-            self.known = {c: self.known[c] for c in found & self.known.keys()}
+            self.known = {c: self.known[c] for c in found if c in self.known}
         if len(self.words) > self.MOST_CHUNKS:
             self.words.clear()
         known, words = self.known, self.words
         known.update((s, array("i", [i]).tobytes()) for s, i in self.special.items())
-        new = {c: WORD.findall(c) for c in found - known.keys()}
+        new = {c: WORD.findall(c) for c in found if c not in known}
         unknown = {w for x in new.values() for w in x} - words.keys()
         encoded = self.encode_words({w.encode() for w in unknown})
         words.update((w, array("i", encoded[w.encode()]).tobytes()) for w in unknown)
         known.update([(c, b"".join(map(words.__getitem__, x))) for c, x in new.items()])
-        out = [b"".join(map(known.__getitem__, x)) for x in split]
+        ids = [known[c] for c in found]
         for held, fresh in ((known, new), (words, unknown)):
             for piece in fresh:
                 if len(piece) > self.LONGEST_KEPT:
                     del held[piece]
-        return out
+        # The ids of each piece become a list; taking these in order gives the ids of all texts one after another.
+        ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        taken = lists.take(coded.indices)
+        before = np.concatenate([[0], np.cumsum(taken.value_lengths().to_numpy())])
+        bounds = np.concatenate([[0], np.cumsum(split.value_lengths().to_numpy())])
+        return pa.ListArray.from_arrays(pa.array(before[bounds], pa.int32()), taken.flatten())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; bytes that are no UTF-8 become U+FFFD."""
+        if self.tokens is None:
+            self.tokens = pa.array([self.bytes_of.get(i) for i in range(max(self.bytes_of) + 1)], pa.binary())
+        bounds = np.concatenate([[0], np.cumsum(pc.fill_null(ids.value_lengths(), 0).to_numpy())])
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), self.tokens.take(ids.flatten())), b"")
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
 
 
 @cache
@@ -162,10 +197,7 @@ def encode_texts(docs: DataFrame, text: str = "text", ids: str = "ids", vocabula
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(_vocabulary(vocabulary))
         for rows, texts in text_slices(batches, text, 2_000_000):
-            coded = encoder.encode(texts)
-            offsets = np.cumsum([0, *(len(x) // 4 for x in coded)], dtype=np.int32)
-            values = pa.array(np.frombuffer(b"".join(coded), np.int32))
-            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), pa.ListArray.from_arrays(pa.array(offsets), values)], [*kept, ids])
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), encoder.encode(texts)], [*kept, ids])
 
     frame = docs.select(*kept, text)
     schema = docs.select(*kept, F.array(F.lit(0)).alias(ids)).schema
@@ -177,12 +209,11 @@ def decode_ids(tokens: DataFrame, ids: str = "ids", text: str = "decoded", vocab
     ship_library(tokens.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _encoder(_vocabulary(vocabulary)).bytes_of.__getitem__
+        encoder = _encoder(_vocabulary(vocabulary))
         for rows in batches:
             for start in range(0, len(rows), 256):
                 part = rows.slice(start, 256)
-                texts = [b"".join(map(token, x.values.to_numpy().tolist() if x.is_valid else [])).decode("utf-8", "replace") for x in part.column(ids)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, text])
+                yield pa.RecordBatch.from_arrays([*part.columns, encoder.decode(part.column(ids))], [*part.schema.names, text])
 
     schema = tokens.withColumn(text, F.lit("")).schema
     return tokens.mapInArrow(run, schema)
