@@ -32,8 +32,12 @@ MOST_CHARS = 8000
 # A toxic token's word follows this many different words in toxic documents, and is this much likelier there than in clean ones.
 MIN_PLACES = 5
 MIN_LOG_ODDS = 3.0
+# Most words that are looked up in clean texts, the most frequent first, and the relative error of their counts there.
+MOST_CANDIDATES = 100_000
+SKETCH_ERROR = 0.1
 STEPS, RATE, DECAY = 25, 0.3, 1e-3
-TEXTS_AT_ONCE = 256
+# Words of a group of texts that are tagged together, fillers included.
+CELLS_AT_ONCE = 500_000
 THRESHOLD = 0.7
 
 
@@ -45,8 +49,8 @@ class Tagger:
     document: np.ndarray  # bias, weight of the largest marginal's log odds and of the log of their sum
 
     def numbers(self, text: str) -> np.ndarray:
-        found = WORD.findall(text.lower())
-        return np.fromiter((self.words.get(w, 0) for w in found), np.int32, len(found))
+        found = WORD.findall(text)
+        return np.fromiter((self.words.get(w.lower(), 0) for w in found), np.int32, len(found))
 
 
 def _ratios(odds: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +72,10 @@ def marginals(numbers: list[np.ndarray], tagger: Tagger) -> list[np.ndarray]:
     out: list[np.ndarray] = [np.empty(0)] * len(numbers)
     odds_of = np.exp(tagger.weights)
     order = sorted((i for i, x in enumerate(numbers) if len(x)), key=lambda i: len(numbers[i]))
-    for k in range(0, len(order), TEXTS_AT_ONCE):
-        group = order[k : k + TEXTS_AT_ONCE]
+    while order:
+        # The longest texts first, as many as fit when all are filled up to the same length.
+        group = order[-max(1, CELLS_AT_ONCE // len(numbers[order[-1]])) :]
+        del order[-len(group) :]
         # Texts end together, so that none looks at what fills up a shorter one; a filler counts as surely clean.
         odds = np.zeros((len(numbers[group[-1]]), len(group)))
         for j, i in enumerate(group):
@@ -133,15 +139,21 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def toxic_words(labelled: DataFrame) -> DataFrame:
     """The words that are found almost only in toxic texts, from columns ``text`` and ``toxic`` (0 or 1).
 
-    A word counts once for each word before it, so that copies of a text do not make its words look toxic.
+    A word counts once for each word before it, so that copies of a text do not make its words look toxic. Only words that toxic
+    texts hold often enough are counted in the clean ones, each in a small sketch.
     """
-    found = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0))
-    pairs = let(found, lambda w: F.transform(w, lambda x, i: F.struct(x.alias("word"), F.xxhash64(F.get(w, i - 1)).alias("before"))))
-    places = labelled.select("toxic", F.explode(pairs).alias("p")).select("toxic", "p.*").distinct()
-    counts = places.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("c"))
-    sums = places.groupBy().agg(F.count_if(F.col("toxic") == 1).alias("all_t"), F.count_if(F.col("toxic") == 0).alias("all_c"))
-    log_odds = F.log((F.col("t") + 0.5) / (F.col("all_t") + 1)) - F.log((F.col("c") + 0.5) / (F.col("all_c") + 1))
-    return counts.crossJoin(F.broadcast(sums)).where((F.col("t") >= MIN_PLACES) & (log_odds >= MIN_LOG_ODDS)).select("word")
+    found = F.transform(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}_]+"), F.lit(0)), F.lower)
+    pairs = let(found, lambda w: F.transform(w, lambda x, i: F.struct(x.alias("word"), F.xxhash64(x, F.get(w, i - 1)).alias("place"))))
+    places = lambda toxic: labelled.where(F.col("toxic") == toxic).select(F.inline(pairs))
+    in_toxic = places(1).distinct().groupBy("word").agg(F.count(F.lit(1)).alias("t")).checkpoint()
+    often = in_toxic.where(F.col("t") >= MIN_PLACES).orderBy(F.desc("t"), "word").limit(MOST_CANDIDATES)
+    known = F.broadcast(often.select(F.col("word").alias("candidate")))
+    in_clean = places(0).join(known, F.col("word") == F.col("candidate"), "left").groupBy("candidate").agg(
+        F.approx_count_distinct("place", SKETCH_ERROR).alias("c")).checkpoint()
+    all_t, all_c = (rows.agg(F.coalesce(F.sum(n), F.lit(0))).first()[0] for rows, n in ((in_toxic, "t"), (in_clean, "c")))
+    clean = F.coalesce("c", F.lit(0))
+    log_odds = F.log((F.col("t") + 0.5) / (all_t + 1)) - F.log((clean + 0.5) / (all_c + 1))
+    return often.join(in_clean, F.col("word") == F.col("candidate"), "left").where(log_odds >= MIN_LOG_ODDS).select("word")
 
 
 def fit(labelled: DataFrame) -> Tagger | None:
@@ -152,7 +164,7 @@ def fit(labelled: DataFrame) -> Tagger | None:
     if len(set(y.tolist())) < 2:
         return None
     toxic = {r["word"] for r in toxic_words(usable).collect()}
-    seen = Counter(w for r in rows for w in WORD.findall(r["text"].lower()))
+    seen = Counter(w.lower() for r in rows for w in WORD.findall(r["text"]))
     names = sorted(toxic | {w for w, n in seen.items() if n >= MIN_PLACES})
     toxic_word = np.array([0.0, *(float(w in toxic) for w in names)])
     tagger = Tagger({w: i + 1 for i, w in enumerate(names)}, np.where(toxic_word, 3.0, -3.0), np.zeros((2, 2)), np.zeros(3))
@@ -170,7 +182,6 @@ def _spans(text: str, toxic: np.ndarray) -> list[tuple[int, int]]:
     """Start and end of each run of toxic words."""
     spans: list[tuple[int, int]] = []
     before = False
-    # Lower-casing may change a text's length, so words are found in it first and then in the text itself.
     for word, p in zip(WORD.finditer(text), toxic.tolist()):
         if p >= 0.5:
             spans = [*spans[:-1], (spans[-1][0], word.end())] if before else [*spans, (word.start(), word.end())]
