@@ -77,6 +77,7 @@ def _sample(docs: DataFrame, text: str, lang: str) -> tuple[list[str], np.ndarra
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray, np.ndarray]:
     """Languages, landmarks, and the weight of each landmark for each language."""
+    ship_library(docs.sparkSession)
     labels, sets = _sample(docs, text, lang)
     languages = sorted(set(labels))
     if not languages:
@@ -89,11 +90,11 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[s
     return languages, marks, weights.astype(np.float32)
 
 
-def identify(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and its ``score``, 0 to 1."""
+def identify(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], text: str = "text", language: str = "lang_pred", score: str = "score") -> DataFrame:
+    """Add the ``language`` and its ``score``, 0 to 1."""
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    kept = [c for c in docs.columns if c not in (language, score)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, marks, weights = shared.value
@@ -108,9 +109,9 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], t
                 top = margin.max(1) if languages else np.full(len(sets), -1.0)
                 scores += np.where(some, np.clip((1 + top) / 2, 0, 1), 0).tolist()
             yield pa.RecordBatch.from_arrays(
-                [*(rows.column(c) for c in kept), pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*kept, "lang_pred", "score"])
+                [*(rows.column(c) for c in kept), pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*kept, language, score])
 
-    schema = docs.select(*kept, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    schema = docs.select(*kept, F.lit("").alias(language), F.lit(0.0).alias(score)).schema
     return docs.select(*kept).mapInArrow(run, schema)
 
 
@@ -127,5 +128,5 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents in which a language is recognised, with their columns unchanged."""
-    found = identify(docs, fit(docs.where(~_held_out())))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_SCORE)).select(*docs.columns)
+    found = identify(docs, fit(docs.where(~_held_out())), language="_language", score="_certainty")
+    return found.where((F.col("_language") != UNKNOWN) & (F.col("_certainty") >= MIN_SCORE)).select(*docs.columns)

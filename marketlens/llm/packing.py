@@ -36,20 +36,26 @@ SEPARATOR = 0
 PIECE = "struct<doc:{key},piece:int,start:bigint,length:bigint,ids_crc32:bigint,offset:bigint>"
 
 
+@cache
+def _tokenizer(path: str):
+    """Kept for the later tasks of the same worker process; the words that a task has encoded are not."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_file(path)
+
+
 class WordEncoder:
     """Token ids of texts, for a vocabulary that drops white space and case, so that every word can be encoded by itself."""
 
-    MOST_WORDS, LONGEST_KEPT = 500_000, 64
+    MOST_WORDS, LONGEST_KEPT = 200_000, 64
     # A mark after a Latin letter at the end of a word; the vocabulary cuts there too.
     END_MARK = r"([A-Za-zÀ-ÖØ-öø-ž])([.,;:!?])( |$)"
     # With accents as separate characters or special tokens, the case of ASCII letters can matter.
     CASE_MATTERS = r"\p{M}|<\|"
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        self.tokenizer, self.known = _tokenizer(path), {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
@@ -74,19 +80,13 @@ class WordEncoder:
         return out
 
 
-@cache
-def _encoder(path: str) -> WordEncoder:
-    """Kept for the later tasks of the same worker process."""
-    return WordEncoder(path)
-
-
 def tokenized_pieces(docs: DataFrame, key: str, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """One item per piece of a document; only documents longer than ``capacity`` have several pieces."""
     ship_library(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        encoder = WordEncoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         for rows, texts in text_slices(batches):
             row, piece, start, length, crc = [], [], [], [], []
             for i, ids in enumerate(encoder.encode(texts)):
