@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import different_texts, documents, let, remainder, ship_library, text_slices
+from marketlens.session import scratch_path
 
 WORD = re.compile(r"\w+")
 PER_LABEL = 1000
@@ -158,7 +159,10 @@ def toxic_words(labelled: DataFrame) -> DataFrame:
 
 def fit(labelled: DataFrame) -> Tagger | None:
     """A tagger from columns ``text`` and ``toxic`` (0 or 1), or None without examples of both."""
-    usable = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
+    spark, path = labelled.sparkSession, scratch_path(labelled.sparkSession, "labelled-texts")
+    # Stored, because it is read several times and joining texts to their labels moves all of them.
+    labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).write.parquet(path)
+    usable = spark.read.parquet(path)
     rows = different_texts(usable.where(F.length("text") <= MOST_CHARS), "toxic", "text", PER_LABEL, 2 * PER_LABEL).orderBy("toxic", "n").select("text", "toxic").collect()
     y = np.array([r["toxic"] for r in rows], float)
     if len(set(y.tolist())) < 2:
