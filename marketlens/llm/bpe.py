@@ -189,18 +189,19 @@ def _vocabulary(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def encode_texts(docs: DataFrame, text: str = "text", ids: str = "ids", vocabulary: str | None = None) -> DataFrame:
-    """Replace the column ``text`` by the token ids of its texts."""
+def encode_texts(docs: DataFrame, text: str = "text", ids: str = "ids", vocabulary: str | None = None, decoded: str | None = None) -> DataFrame:
+    """Replace the column ``text`` by the token ids of its texts; ``decoded`` names a column for what these ids decode to."""
     ship_library(docs.sparkSession)
-    kept = [c for c in docs.columns if c not in (text, ids)]
+    kept, added = [c for c in docs.columns if c not in (text, ids, decoded)], [ids, decoded] if decoded else [ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(_vocabulary(vocabulary))
         for rows, texts in text_slices(batches, text, 2_000_000):
-            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), encoder.encode(texts)], [*kept, ids])
+            found = encoder.encode(texts)
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), found, *([encoder.decode(found)] if decoded else [])], [*kept, *added])
 
     frame = docs.select(*kept, text)
-    schema = docs.select(*kept, F.array(F.lit(0)).alias(ids)).schema
+    schema = docs.select(*kept, F.array(F.lit(0)).alias(ids), *([F.lit("").alias(decoded)] if decoded else [])).schema
     return frame.mapInArrow(run, schema)
 
 
@@ -221,8 +222,7 @@ def decode_ids(tokens: DataFrame, ids: str = "ids", text: str = "decoded", vocab
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    encoded = encode_texts(documents(spark, root).select("doc_id", "text"))
-    return decode_ids(encoded).select(
+    return encode_texts(documents(spark, root).select("doc_id", "text"), decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -1,6 +1,8 @@
 """Text operators on small made-up rows: nulls, empty texts, repeated rows, empty tables, extra columns."""
 
 import hashlib
+import itertools
+import math
 import os
 import random
 import re
@@ -100,7 +102,8 @@ def test_bpe_equals_the_tokenizers_library(spark):
     rng = random.Random(3)
     texts = [None, "", *marks, *("".join(rng.choices("abtheing 's\n.,0é", k=60)) for _ in range(200))]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    rows = bpe.decode_ids(bpe.encode_texts(docs)).collect()
+    rows = bpe.decode_ids(bpe.encode_texts(docs, decoded="at_once")).collect()
+    assert [r.at_once for r in rows] == [r.decoded for r in rows]
     known = vocabulary("byte_bpe_50k.json")
     assert len(rows) == len(texts)
     for r in rows:
@@ -189,6 +192,32 @@ def test_toxic_spans(spark):
     assert {r.score for r in toxicity.tag(docs, None).collect()} == {0.0}
 
 
+def labellings(odds, moves):
+    """Probability of the toxic state at each place, from all labellings of the words."""
+    total, toxic = 0.0, np.zeros(len(odds))
+    for states in itertools.product((0, 1), repeat=len(odds)):
+        weight = math.prod(o if s else 1 for o, s in zip(odds, states)) * math.exp(sum(moves[a][b] for a, b in zip(states, states[1:])))
+        total, toxic = total + weight, toxic + weight * np.array(states)
+    return toxic / total
+
+
+def test_marginals_equal_all_labellings(monkeypatch):
+    rng = np.random.default_rng(2)
+    tagger = toxicity.Tagger({}, rng.normal(size=6), rng.normal(size=(2, 2)), np.zeros(3))
+    numbers = [rng.integers(0, 6, n).astype(np.int32) for n in (3, 0, 1, 9, 4, 9)]
+    for cells in (1, 20, 1000):
+        monkeypatch.setattr(toxicity, "CELLS_AT_ONCE", cells)
+        for x, found in zip(numbers, toxicity.marginals(numbers, tagger)):
+            assert np.allclose(found, labellings(np.exp(tagger.weights[x]), tagger.moves))
+
+
+def test_offsets_fit_texts_whose_lower_case_is_longer(spark):
+    tagger = toxicity.Tagger({"foul": 1}, np.array([-5.0, 9.0]), np.zeros((2, 2)), np.array([0.0, 1.0, 0.0]))
+    text = "\u0130stanbul foul end x"
+    row = toxicity.tag(spark.createDataFrame([(1, text)], "doc_id long, text string"), tagger).first()
+    assert [text[s.start : s.end] for s in row.spans] == ["foul"]
+
+
 def test_rare_toxic_words_are_found(spark, monkeypatch):
     # Made up: "foul" stands for a common insult, "vile" for a rare one that the small sample may lack.
     monkeypatch.setattr(toxicity, "PER_LABEL", 40)
