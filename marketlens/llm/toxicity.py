@@ -77,8 +77,8 @@ def marginals(numbers: list[np.ndarray], tagger: Tagger) -> list[np.ndarray]:
         # The longest texts first, as many as fit when all are filled up to the same length.
         group = order[-max(1, CELLS_AT_ONCE // len(numbers[order[-1]])) :]
         del order[-len(group) :]
-        # Texts end together, so that none looks at what fills up a shorter one; a filler counts as surely clean.
-        odds = np.zeros((len(numbers[group[-1]]), len(group)))
+        # Texts end together and each starts after a filler, which counts as surely clean, so that none depends on the others.
+        odds = np.zeros((len(numbers[group[-1]]) + 1, len(group)))
         for j, i in enumerate(group):
             odds[len(odds) - len(numbers[i]) :, j] = odds_of[numbers[i]]
         forward, backward = _ratios(odds, tagger.moves)
@@ -220,5 +220,6 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     held_out = remainder(F.col("doc_id"), 3) == 1
     docs = documents(spark, root).select("doc_id", "text")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    scored = tag(docs, fit(docs.where(~held_out).join(labels, "doc_id")))
+    # Labels grow with the documents, so they are not broadcast, however few there are at first.
+    scored = tag(docs, fit(docs.where(~held_out).join(labels.hint("merge"), "doc_id")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "spans")
