@@ -252,9 +252,15 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each class of near-duplicates, with its columns unchanged; documents without text all stay."""
+    """One document of each class of near-duplicates, with its columns unchanged; documents without text all stay.
+
+    Of equal texts the one with the smallest ``doc_id`` stays.
+    """
     links = text_links(docs)
     roots = connected(links.select(F.col("text_key").alias("a"), F.col("first").alias("b")))
-    keyed = docs.withColumn("_text_key", text_key(F.col("text")))
-    first = keyed.where("_text_key is not null").join(roots, F.col("_text_key") == F.col("node"), "left_anti").dropDuplicates(["_text_key"])
-    return first.unionByName(keyed.where("_text_key is null")).select(*docs.columns)
+    rows = docs.select(text_key(F.col("text")).alias("_text_key"), F.struct(*docs.columns).alias("_row"))
+    order = F.struct("_row.doc_id", F.xxhash64("_row"))
+    # Copies are dropped in every task before the texts meet.
+    texts = rows.where("_text_key is not null").groupBy("_text_key").agg(F.min_by("_row", order).alias("_row"))
+    first = texts.join(roots.select(F.col("node").alias("_text_key")), "_text_key", "left_anti")
+    return first.select("_row.*").unionByName(rows.where("_text_key is null").select("_row.*"))

@@ -202,4 +202,6 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that pass the rules, with their columns unchanged."""
-    return judge(docs, language_references(docs)).where("kept").select(*docs.columns)
+    # Packed, the columns cannot clash with the measures.
+    rows = docs.select("text", "lang", F.struct(*docs.columns).alias("_row"))
+    return judge(rows, language_references(docs)).where("kept").select("_row.*")

@@ -193,10 +193,10 @@ def test_toxic_spans(spark):
 
 
 def labellings(odds, moves):
-    """Probability of the toxic state at each place, from all labellings of the words."""
+    """Probability of the toxic state at each place, from all labellings of the words after a clean one."""
     total, toxic = 0.0, np.zeros(len(odds))
     for states in itertools.product((0, 1), repeat=len(odds)):
-        weight = math.prod(o if s else 1 for o, s in zip(odds, states)) * math.exp(sum(moves[a][b] for a, b in zip(states, states[1:])))
+        weight = math.prod(o if s else 1 for o, s in zip(odds, states)) * math.exp(sum(moves[a][b] for a, b in zip((0, *states), states)))
         total, toxic = total + weight, toxic + weight * np.array(states)
     return toxic / total
 
@@ -267,3 +267,18 @@ def test_damaged_records_are_reported():
     assert warc.parse_record(record)[2] == 7
     with pytest.raises(ValueError):
         warc.parse_record(re.sub(b"payload", b"paylOad", record))
+
+
+def test_stages_keep_columns_and_the_smallest_key(spark):
+    # Columns that carry names which the stages use themselves.
+    names = ["score", "n_words", "node", "kept", "lang_pred"]
+    texts = [" ".join(words(i, 120)) for i in range(3)]
+    rows = [(key, texts[key % 3], "en", *(f"{n}-{key}" for n in names)) for key in (7, 4, 1, 5, 8, 2, 6, 3)]
+    docs = spark.createDataFrame(rows * 2, ["doc_id", "text", "lang", *names]).repartition(5)
+    one = ngram_join.keep_one_of_each_class(spark, docs, "")
+    assert sorted(map(tuple, one.collect())) == sorted(r for r in rows if r[0] in (1, 2, 3))
+    for stage in (quality_rules.keep_good_documents, language_id.keep_known_languages):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert set(map(tuple, kept.collect())) <= set(rows)
+    assert language_id.keep_known_languages(spark, docs, "").count() == 16
