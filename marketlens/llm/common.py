@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import zipfile
@@ -61,6 +62,13 @@ def ship_library(spark: SparkSession) -> None:
     context._marketlens_shipped = True
 
 
+def release_memory() -> None:
+    """Give back to the system what a finished task no longer needs; its Python process lives on for other tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents table below ``root``."""
     return spark.read.parquet(f"{root}/documents.parquet")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import different_texts, documents, remainder, ship_library, text_slices
+from marketlens.llm.common import different_texts, documents, release_memory, remainder, ship_library, text_slices
 
 BUCKETS = 1 << 14
 LONGEST_GRAM = 3
@@ -110,6 +110,7 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], t
                 scores += np.where(some, np.clip((1 + top) / 2, 0, 1), 0).tolist()
             yield pa.RecordBatch.from_arrays(
                 [*(rows.column(c) for c in kept), pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*kept, language, score])
+        release_memory()
 
     schema = docs.select(*kept, F.lit("").alias(language), F.lit(0.0).alias(score)).schema
     return docs.select(*kept).mapInArrow(run, schema)

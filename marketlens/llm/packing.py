@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import documents, ship_library, text_slices
+from marketlens.llm.common import documents, release_memory, ship_library, text_slices
 
 CAPACITY = 2048
 # A sequence with less room than this is done.
@@ -87,7 +87,7 @@ def tokenized_pieces(docs: DataFrame, key: str, vocabulary: str | None = None, c
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, most_bytes=2_000_000):
             row, piece, start, length, crc = [], [], [], [], []
             for i, ids in enumerate(encoder.encode(texts)):
                 ids += SEPARATOR.to_bytes(4, "little")
@@ -97,6 +97,8 @@ def tokenized_pieces(docs: DataFrame, key: str, vocabulary: str | None = None, c
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc").take(pa.array(row)), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc))],
                 ["doc", "piece", "start", "length", "ids_crc32"])
+        del encoder
+        release_memory()
 
     flat = docs.select(F.col(key).alias("doc"), "text").mapInArrow(pieces, f"doc {kind}, piece int, start long, length long, ids_crc32 long")
     item = F.struct("doc", "piece", "start", "length", "ids_crc32", F.lit(0).cast("long").alias("offset"))
