@@ -3,8 +3,8 @@
 Vectors become integers, so scores are exact. One more coordinate gives all vectors of a tree the same length; the largest
 inner product is then the smallest Euclidean distance, a metric. Rows are cut into blocks and each block becomes a tree of
 pages. A page knows a centre, the radius that covers all below it, and its distance to the page above; every vector knows its
-distance to the centre of its page. With these, the triangle inequality rules out most pages and vectors unseen. Each block
-of queries meets each tree, and the best rows of all trees are ranked. Equal vectors spread over pages like any others.
+distance to the centre of its page. With these, the triangle inequality rules out pages and vectors unseen. Each block of queries
+meets each tree, and the best rows of all trees are ranked. Equal vectors spread over pages like any others.
 
 Defined cases: vectors that are null, empty or hold a null or a non-finite component take no part, nor do rows without an
 id; rows with equal id and vector count once; rows that share an id never answer each other; a shorter vector is filled up
@@ -13,11 +13,12 @@ with zeros; an empty table gives an empty result. Scores are exact while vectors
 
 from __future__ import annotations
 
-import heapq
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from marketlens.llm.common import ship_library
 
 SCALE = 256
 TREE_ROWS = 32_768
-PAGE_ROWS = 256
+PAGE_ROWS = 1024
 FAN_OUT = 32
 QUERY_ROWS = 4096
 
@@ -38,70 +39,105 @@ def quantized(vector: Column) -> Column:
 
 
 class MTree:
-    """Pages of vectors of equal length under the Euclidean metric."""
+    """Pages of vectors of equal length under the Euclidean metric; page 0 holds all others."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         lengths = (vectors**2).sum(1)
         self.length = lengths.max()
         self.ids, self.vectors = ids, vectors
         self.points = np.column_stack([vectors, np.sqrt(np.maximum(0, self.length - lengths))])
-        self.root = self._page(np.arange(len(ids)), self.points.mean(0), 0.0)
+        self.pages: list[dict] = []
+        self._page(np.arange(len(ids)), self.points.mean(0), 0.0)
 
-    def _page(self, rows: np.ndarray, centre: np.ndarray, to_parent: float) -> dict:
+    def _page(self, rows: np.ndarray, centre: np.ndarray, to_parent: float) -> int:
         distance = np.linalg.norm(self.points[rows] - centre, axis=1)
-        page = {"centre": centre, "to_parent": to_parent, "radius": distance.max()}
+        number, page = len(self.pages), {"centre": centre, "to_parent": to_parent, "radius": distance.max()}
+        self.pages.append(page)
         if len(rows) <= PAGE_ROWS:
-            return page | {"ids": self.ids[rows], "vectors": self.vectors[rows], "distance": distance}
+            page |= {"ids": self.ids[rows], "vectors": self.vectors[rows], "distance": distance}
+            return number
         # Centres lie evenly on the way from the nearest to the farthest vector.
-        chosen = self.points[rows[np.argsort(distance)[np.linspace(0, len(rows) - 1, FAN_OUT).astype(int)]]]
+        fan_out = min(FAN_OUT, 1 + 2 * len(rows) // PAGE_ROWS)
+        chosen = self.points[rows[np.argsort(distance)[np.linspace(0, len(rows) - 1, fan_out).astype(int)]]]
         near = np.argmax(self.points[rows] @ chosen.T - (chosen**2).sum(1) / 2, axis=1)
         if (near == near[0]).all():  # equal vectors: no centre tells them apart
-            near = np.arange(len(rows)) * FAN_OUT // len(rows)
+            near = np.arange(len(rows)) * fan_out // len(rows)
         below = []
         for k in np.unique(near):
             own = rows[near == k]
             middle = self.points[own].mean(0)
             below.append(self._page(own, middle, float(np.linalg.norm(middle - centre))))
-        stack = lambda name: np.array([p[name] for p in below])
-        return page | {"below": below, "centres": stack("centre"), "radii": stack("radius"), "to_centre": stack("to_parent")}
-
-    def search(self, own: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best (score, id), best first, of rows with another id; equal scores by smaller id."""
-        far = np.append(query, 0.0)
-        squares = float(query @ query) + self.length
-        best_scores, best_ids = np.empty(0), np.empty(0, np.int64)
-        reach = np.inf  # distance of the k-th best, a little widened against rounding
-        first = float(np.linalg.norm(far - self.root["centre"]))
-        queue = [(max(0.0, first - self.root["radius"]), 0, first, self.root)]
-        n = 0
-        while queue and queue[0][0] <= reach:
-            _, _, away, page = heapq.heappop(queue)
-            if "below" in page:
-                open_ = np.flatnonzero(np.abs(away - page["to_centre"]) - page["radii"] <= reach)
-                distance = np.linalg.norm(page["centres"][open_] - far, axis=1)
-                for i, d in zip(open_.tolist(), distance.tolist()):
-                    if (bound := max(0.0, d - page["radii"][i])) <= reach:
-                        n += 1
-                        heapq.heappush(queue, (bound, n, d, page["below"][i]))
-                continue
-            open_ = np.abs(away - page["distance"]) <= reach
-            if not open_.any():
-                continue
-            ids, scores = page["ids"][open_], page["vectors"][open_] @ query
-            good = (ids != own) & (scores >= best_scores[-1] if len(best_scores) == k else True)
-            if good.any():
-                scores, ids = np.append(best_scores, scores[good]), np.append(best_ids, ids[good])
-                order = np.lexsort((ids, -scores))[:k]
-                best_scores, best_ids = scores[order], ids[order]
-                if len(order) == k:
-                    reach = np.sqrt(max(0.0, squares - 2 * best_scores[-1])) * (1 + 1e-9) + 1e-6
-        return list(zip(best_scores.astype(np.int64).tolist(), best_ids.tolist()))
-
-
-def _matrix(vectors: list, width: int = 0) -> np.ndarray:
-    out = np.zeros((len(vectors), max(width, *map(len, vectors))))
-    for row, v in zip(out, vectors):
-        row[: len(v)] = v
+        stack = lambda name: np.array([self.pages[p][name] for p in below])
+        page |= {"below": np.array(below), "centres": stack("centre"), "radii": stack("radius"), "to_centre": stack("to_parent")}
+        return number
+
+    def search(self, own: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` best rows with another id for each query: positions of queries, scores and ids; equal scores by smaller id.
+
+        Every query opens its most promising pages first, twice as many each time, and never one that its ``k``-th best score rules
+        out. Queries that open the same page at the same time share one matrix product.
+        """
+        far = np.column_stack([queries, np.zeros(len(queries))])
+        squares = (queries**2).sum(1) + self.length
+        least = np.full(len(queries), -np.inf)  # the k-th best score so far
+        reach = np.full(len(queries), np.inf)  # its distance, a little widened against rounding
+        best = (np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))
+        away = np.linalg.norm(far - self.pages[0]["centre"], axis=1)
+        # One entry per query and page still to open: both, the least distance of a row in it, the distance of its centre.
+        queue = (np.arange(len(queries)), np.zeros(len(queries), np.int64), np.maximum(0, away - self.pages[0]["radius"]), away)
+        stride = 1
+        while len(queue[0]):
+            order = np.lexsort((queue[2], queue[0]))
+            queue = tuple(c[order] for c in queue)
+            now = _place(queue[0]) < stride
+            taken, queue = tuple(c[now] for c in queue), [tuple(c[~now] for c in queue)]
+            by_page = np.argsort(taken[1], kind="stable")
+            found = [best]
+            for entries in np.split(by_page, np.flatnonzero(np.diff(taken[1][by_page])) + 1):
+                page, asking, away = self.pages[taken[1][entries[0]]], taken[0][entries], taken[3][entries]
+                if "below" in page:
+                    open_ = np.abs(away[:, None] - page["to_centre"]) - page["radii"] <= reach[asking, None]
+                    some = np.flatnonzero(open_.any(0))
+                    distance = _distances(far[asking], page["centres"][some])
+                    bound = np.maximum(0, distance - page["radii"][some])
+                    i, j = np.nonzero(open_[:, some])
+                    queue.append((asking[i], page["below"][some[j]], bound[i, j], distance[i, j]))
+                    continue
+                some = np.flatnonzero((np.abs(away[:, None] - page["distance"]) <= reach[asking, None]).any(0))
+                ids, scores = page["ids"][some], queries[asking] @ page["vectors"][some].T
+                scores[ids == own[asking, None]] = -np.inf
+                floor = least[asking]
+                if len(some) > k:
+                    floor = np.maximum(floor, np.partition(scores, -k, axis=1)[:, -k])
+                i, j = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
+                found.append((asking[i], scores[i, j], ids[j]))
+            best = tuple(np.concatenate(c) for c in zip(*found))
+            order = np.lexsort((best[2], -best[1], best[0]))
+            best = tuple(c[order] for c in best)
+            place = _place(best[0])
+            best, last = tuple(c[place < k] for c in best), place == k - 1
+            full = best[0][last[place < k]]
+            least[full] = best[1][last[place < k]]
+            reach[full] = np.sqrt(np.maximum(0, squares[full] - 2 * least[full])) + 1e-6 * np.sqrt(squares[full])
+            queue = tuple(np.concatenate(c) for c in zip(*queue))
+            queue = tuple(c[queue[2] <= reach[queue[0]]] for c in queue)
+            stride *= 2
+        return best
+
+
+def _place(groups: np.ndarray) -> np.ndarray:
+    """Position of each entry within its group, for sorted groups."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(0, (a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T))
+
+
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """One row per vector, shorter ones filled up with zeros."""
+    out = np.zeros((len(vectors), width))
+    out[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
     return out
 
 
@@ -137,17 +173,15 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int = 5, key: str =
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in batch.to_pylist():
-                vectors = _matrix(pair["tree_vectors"])
-                asked = _matrix(pair["query_vectors"], vectors.shape[1])
-                if asked.shape[1] > vectors.shape[1]:
-                    vectors = _matrix(pair["tree_vectors"], asked.shape[1])
-                tree = MTree(np.array(pair["tree_ids"], np.int64), vectors)
-                found = [(i, n, own, x, s) for n, (own, q) in enumerate(zip(pair["query_ids"], asked)) for i, (s, x) in enumerate(tree.search(own, q, k))]
-                if found:
-                    _, n, own, x, s = zip(*found)
-                    crc = [hash(tuple(pair["query_vectors"][i])) for i in n]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (own, crc, x, s)], ["query_id", "vector", key, "score"])
+            for i in range(len(batch)):
+                tree_ids, tree_vectors, own, asked = (batch.column(c)[i].values for c in ("tree_ids", "tree_vectors", "query_ids", "query_vectors"))
+                width = max(pc.max(v.value_lengths()).as_py() for v in (tree_vectors, asked))
+                own, queries = own.to_numpy(), _matrix(asked, width)
+                n, scores, ids = MTree(tree_ids.to_numpy(), _matrix(tree_vectors, width)).search(own, queries, k)
+                # Tells apart different vectors under one id.
+                vector = np.array([zlib.crc32(q[:size].tobytes()) for q, size in zip(queries, asked.value_lengths().to_pylist())])
+                columns = own[n], vector[n], ids, scores.astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vector", key, "score"])
 
     # Each block of queries meets each tree: a given set of queries is answered from all rows.
     found = trees.crossJoin(queries).mapInArrow(search, f"query_id long, vector long, {key} long, score long")
