@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import documents, let, words
+from marketlens.session import scratch_path
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -122,16 +123,17 @@ def language_references(docs: DataFrame, max_languages: int = MAX_LANGUAGES) ->
     The row with a null ``key`` holds the class histogram of all documents and no words of its own; documents whose language is
     null or not among the ``max_languages`` largest are compared with it. The result has ``max_languages`` + 1 rows at most.
     """
-    counts = (
-        docs.select(F.col("lang").alias("key"), F.explode(words(F.col("text"))).alias("word")).groupBy("key", "word").count()
-        .where(~F.col("word").rlike(r"[#*$%&|<>]"))
-        .withColumn("c", _class_counts(F.regexp_replace("word", PLAIN, ""), F.length("word")))
-    )
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "word-counts")
+    counts = docs.select(F.col("lang").alias("key"), F.explode(words(F.col("text"))).alias("word")).groupBy("key", "word").count()
+    # Stored, because the classes and the common words both need them.
+    counts.where(~F.col("word").rlike(r"[#*$%&|<>]")).write.parquet(path)
+    counts = spark.read.parquet(path)
     n_classes = len(CLASSES) + 2
     summed = [F.sum(F.col("count") * F.get("c", F.lit(i))).alias(f"c{i}") for i in range(n_classes)]
     classes = F.array(*[F.col(f"c{i}") for i in range(n_classes)])
     sums = (
-        counts.groupBy("key").agg(F.sum("count").alias("total"), *summed)
+        counts.withColumn("c", _class_counts(F.regexp_replace("word", PLAIN, ""), F.length("word")))
+        .groupBy("key").agg(F.sum("count").alias("total"), *summed)
         .rollup("key").agg(F.grouping("key").alias("every"), F.sum("total").alias("total"), *[F.sum(f"c{i}").alias(f"c{i}") for i in range(n_classes)])
         .where("every = 1 or key is not null")
         .orderBy(F.desc("every"), F.desc("total"), "key").limit(max_languages + 1)
