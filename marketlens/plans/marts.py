@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import baskets, geo, marts
+from marketlens.operators import baskets, geo, marts, orphans, settlement, timelines
 from marketlens.session import scratch_path
-from marketlens.sources.catalog import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PRODUCTS, REVIEWS, SELLERS, TRANSLATION, read_table
+from marketlens.sources.catalog import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, TRANSLATION, load_catalog, read_table
 from marketlens.sources.warehouse import table_sink
 
 
@@ -33,3 +33,38 @@ def delivery_routes(spark: SparkSession, root: str) -> DataFrame:
     customers = geo.customers_geo_enrich(read_table(spark, root, CUSTOMERS), zip_ref)
     sellers = geo.sellers_geo_enrich(read_table(spark, root, SELLERS), zip_ref)
     return marts.delivery_routes(read_table(spark, root, ORDERS), read_table(spark, root, ITEMS), customers, sellers)
+
+
+def order_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.order_backlog(read_table(spark, root, ORDERS))
+
+
+def customer_address_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace the address history at ``target`` (a new folder below the checkpoint root by default) and read it back."""
+    path = target or scratch_path(spark, "address-history")
+    table_sink(timelines.customer_address_history(read_table(spark, root, ORDERS), read_table(spark, root, CUSTOMERS)), path)
+    return spark.read.parquet(path)
+
+
+def seller_settlement(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace the tables ``orders`` and ``months`` below ``target`` (a new folder below the checkpoint root by default): what each
+    seller is due per order, which is returned, and per month."""
+    path = target or scratch_path(spark, "settlement")
+    table_sink(settlement.seller_settlement(*(read_table(spark, root, t) for t in (ORDERS, ITEMS, PAYMENTS))), f"{path}/orders")
+    per_order = spark.read.parquet(f"{path}/orders")
+    table_sink(settlement.due_per_month(per_order), f"{path}/months")
+    return per_order
+
+
+def orphan_quarantine(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Split orders, items, payments and reviews into ``kept`` and ``quarantined`` tables below ``target`` (a new folder below the
+    checkpoint root by default), and list the quarantined rows with their reasons."""
+    path, quarantined = target or scratch_path(spark, "quarantine"), {}
+    for name, rows in orphans.with_reasons(load_catalog(spark, root)).items():
+        # The links of a table are looked up once; both parts come from the stored result.
+        table_sink(rows, f"{path}/checked/{name}")
+        checked = spark.read.parquet(f"{path}/checked/{name}")
+        table_sink(checked.where("size(reasons) = 0").drop("reasons"), f"{path}/kept/{name}.parquet")
+        table_sink(checked.where("size(reasons) > 0"), f"{path}/quarantined/{name}.parquet")
+        quarantined[name] = spark.read.parquet(f"{path}/quarantined/{name}.parquet")
+    return orphans.quarantined_rows(quarantined)
