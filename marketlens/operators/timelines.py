@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.expr import ratio_percent
 from marketlens.operators.kpi import unique_orders
 
 NEVER = "9999-12-31"
@@ -71,6 +72,41 @@ def customer_address_history(orders: DataFrame, customers: DataFrame) -> DataFra
     return periods.select("customer_unique_id", "period_number", "address.*", "valid_from", "valid_to", "order_count")
 
 
+def seller_track_record(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For every order and each of its sellers, what was known of the seller just before the purchase.
+
+    Past purchases, deliveries and reviews are events that add to running totals. These are summed within a seller's day and over the
+    days before, so a seller with a large share of all orders is spread over tasks.
+    """
+    sales = unique_orders(orders, "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
+    parcels = items.select("order_id", "seller_id").distinct().join(sales, "order_id")
+    bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    names = ["orders", "deliveries", "late", "points", "scores"]
+    nothing = [F.lit(0)] * len(names)
+    # At the same moment, questions (0) come before events (1) and so do not see them.
+    row = lambda at, kind, *values: F.struct(at.alias("at"), F.lit(kind).alias("kind"), *[v.cast("long").alias(n) for n, v in zip(names, values)])
+    one, none = F.lit(1), F.lit(0)
+    is_late = F.when(delivered > F.col("order_estimated_delivery_date"), 1).otherwise(0)
+    # What happened to an order counts only once the order itself does.
+    known = F.array(row(bought, 0, *nothing), row(bought, 1, one, none, none, none, none))
+    arrived = F.when(delivered.isNotNull(), F.array(row(F.greatest(bought, delivered), 1, none, one, is_late, none, none))).otherwise(F.array())
+    rows = parcels.select("order_id", "seller_id", F.inline(F.concat(known, arrived)))
+    valid = reviews.select("order_id", "review_id", "review_score", "review_creation_date").dropDuplicates(["order_id", "review_id"]).where("review_score between 1 and 5")
+    rated = parcels.select("order_id", "seller_id", "order_purchase_timestamp").join(valid, "order_id").select(
+        "order_id", "seller_id", F.inline(F.array(row(F.greatest(bought, F.col("review_creation_date")), 1, none, none, none, F.col("review_score"), one))))
+    rows = rows.union(rated).withColumn("day", F.to_date("at"))
+    in_day = Window.partitionBy("seller_id", "day").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    days_before = Window.partitionBy("seller_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("seller_id", "day").agg(*[F.sum(n).alias(n) for n in names])
+    days = days.select("seller_id", "day", *[F.coalesce(F.sum(n).over(days_before), F.lit(0)).alias(f"{n}_before") for n in names])
+    asked = rows.select("order_id", "seller_id", "day", "kind", *[F.sum(n).over(in_day).alias(n) for n in names]).where("kind = 0")
+    total = {n: F.col(n) + F.col(f"{n}_before") for n in names}
+    return asked.join(days, ["seller_id", "day"]).select(
+        "order_id", "seller_id", total["orders"].alias("past_orders"), total["deliveries"].alias("past_deliveries"),
+        ratio_percent(total["late"], total["deliveries"]).alias("late_percent"),
+        F.try_divide(total["points"].cast("double"), total["scores"].cast("double")).alias("avg_review_score"))
+
+
 # ------------------------------------------------ reference SQL (DuckDB dialect)
 
 ORDER_BACKLOG_SQL = """
@@ -94,3 +130,14 @@ p AS (SELECT c, n, any_value(z) AS z, any_value(s) AS s, min(t) AS a, count(*) A
 SELECT c AS customer_unique_id, CAST(n AS INT) AS period_number, z AS customer_zip_code_prefix, s AS customer_state, a AS valid_from,
        lead(a) OVER (PARTITION BY c ORDER BY n) AS valid_to, k AS order_count FROM p
 """
+
+SELLER_TRACK_RECORD_SQL = """
+WITH p AS (SELECT DISTINCT seller_id, o.order_id, order_purchase_timestamp AS t, order_delivered_customer_date AS d, order_estimated_delivery_date AS e
+           FROM shop_order_items i JOIN shop_orders o ON i.order_id = o.order_id),
+v AS (SELECT DISTINCT order_id, review_id, review_score AS score, review_creation_date AS c FROM shop_reviews WHERE review_score BETWEEN 1 AND 5),
+s AS (SELECT q.order_id, q.seller_id, avg(score) AS score FROM p q JOIN p USING (seller_id) JOIN v ON v.order_id = p.order_id WHERE p.t < q.t AND c < q.t GROUP BY 1, 2),
+n AS (SELECT q.order_id, q.seller_id, count(p.order_id) AS orders, count(*) FILTER (p.d < q.t) AS arrived, count(*) FILTER (p.d < q.t AND p.d > p.e) AS late
+      FROM p q LEFT JOIN p ON p.seller_id = q.seller_id AND p.t < q.t GROUP BY 1, 2)
+SELECT order_id, seller_id, orders AS past_orders, arrived AS past_deliveries, 100::DOUBLE * late / nullif(arrived, 0) AS late_percent, score AS avg_review_score
+FROM n LEFT JOIN s USING (order_id, seller_id)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import baskets, geo, marts, orphans, settlement, timelines
+from marketlens.operators import baskets, comments, geo, marts, orphans, settlement, timelines
 from marketlens.session import scratch_path
 from marketlens.sources.catalog import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, TRANSLATION, load_catalog, read_table
 from marketlens.sources.warehouse import table_sink
@@ -46,6 +46,14 @@ def customer_address_history(spark: SparkSession, root: str, target: str | None
     return spark.read.parquet(path)
 
 
+def seller_track_record(spark: SparkSession, root: str) -> DataFrame:
+    return timelines.seller_track_record(*(read_table(spark, root, t) for t in (ORDERS, ITEMS, REVIEWS)))
+
+
+def complaint_terms(spark: SparkSession, root: str) -> DataFrame:
+    return comments.complaint_terms(read_table(spark, root, REVIEWS))
+
+
 def seller_settlement(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Replace the tables ``orders`` and ``months`` below ``target`` (a new folder below the checkpoint root by default): what each
     seller is due per order, which is returned, and per month."""

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from marketlens.operators import orphans, settlement, timelines
+from marketlens.operators import comments, orphans, settlement, timelines
 from marketlens.plans import marts as jobs
 from marketlens.sources.catalog import load_catalog
 from tests.oracle import assert_same
@@ -14,6 +14,8 @@ CASES = [
     (jobs.customer_address_history, timelines.CUSTOMER_ADDRESS_HISTORY_SQL),
     (jobs.seller_settlement, settlement.SELLER_SETTLEMENT_SQL),
     (jobs.orphan_quarantine, orphans.QUARANTINED_ROWS_SQL),
+    (jobs.seller_track_record, timelines.SELLER_TRACK_RECORD_SQL),
+    (jobs.complaint_terms, comments.COMPLAINT_TERMS_SQL),
 ]
 
 
@@ -79,3 +81,23 @@ def test_kept_rows_find_their_links(spark, tmp_path):
         assert rows.union(aside).exceptAll(given[name]).isEmpty() and given[name].exceptAll(rows.union(aside)).isEmpty()
     again = orphans.with_reasons(given | kept)
     assert all(rows.where("size(reasons) > 0").isEmpty() for rows in again.values())
+
+
+def test_a_seller_is_judged_by_the_past_only(spark):
+    orders = spark.sql("""select id order_id, cast(t as timestamp_ntz) order_purchase_timestamp, cast(d as timestamp_ntz) order_delivered_customer_date,
+        timestamp_ntz'2018-01-03' order_estimated_delivery_date from values ('a', '2018-01-01 08:00:00', '2018-01-04 08:00:00'), ('b', '2018-01-01 08:00:00', '2018-01-02'),
+        ('c', '2018-01-01 09:00:00', null), ('d', '2018-01-04 08:00:00', null), ('e', '2018-01-04 08:00:01', null) as t(id, t, d)""")
+    items = spark.createDataFrame([(o, "s") for o in "aabcde"] + [("unknown", "s")], "order_id string, seller_id string")
+    reviews = spark.sql("""select o order_id, r review_id, s review_score, timestamp_ntz'2018-01-02' review_creation_date
+        from values ('a', 'x', 5), ('a', 'x', 5), ('b', 'x', 2), ('c', 'y', 9), ('e', 'z', 1) as t(o, r, s)""")
+    rows = {r.order_id: tuple(r)[2:] for r in timelines.seller_track_record(orders, items, reviews).collect()}
+    assert rows == {"a": (0, 0, None, None), "b": (0, 0, None, None), "c": (2, 0, None, None), "d": (3, 1, 0.0, 3.5), "e": (4, 2, 50.0, 3.5)}
+
+
+def test_terms_ignore_case_and_diacritics(spark):
+    # Made-up comments; one has its tilde as a character of its own.
+    made = [("1", 1, "NÃO", "não, chegou!"), ("1", 1, "NÃO", "não, chegou!"), ("2", 5, None, "na\u0303o 2 chegou"), ("3", 3, "ruim", None), ("4", 4, "", "..."), ("5", 2, None, "é")]
+    reviews = spark.createDataFrame([(r, "o", s, t, m) for r, s, t, m in made],
+                                    "review_id string, order_id string, review_score int, review_comment_title string, review_comment_message string")
+    rows = {r.term: (r.low_reviews, r.high_reviews, r.low_percent, r.high_percent) for r in comments.complaint_terms(reviews).collect()}
+    assert rows == {t: (1, 1, 50.0, 100.0) for t in ("nao", "chegou", "nao chegou")} | {"e": (1, 0, 50.0, 0.0)}
