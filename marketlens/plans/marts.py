@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import baskets, comments, geo, marts, orphans, settlement, timelines
+from marketlens.operators import baskets, comments, geo, lateness, marts, orphans, settlement, timelines
 from marketlens.session import scratch_path
 from marketlens.sources.catalog import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, TRANSLATION, load_catalog, read_table
 from marketlens.sources.warehouse import table_sink
@@ -76,3 +76,7 @@ def orphan_quarantine(spark: SparkSession, root: str, target: str | None = None)
         table_sink(checked.where("size(reasons) > 0"), f"{path}/quarantined/{name}.parquet")
         quarantined[name] = spark.read.parquet(f"{path}/quarantined/{name}.parquet")
     return orphans.quarantined_rows(quarantined)
+
+
+def late_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
+    return lateness.late_delivery_risk(*(read_table(spark, root, t) for t in (ORDERS, ITEMS, CUSTOMERS, SELLERS)))
