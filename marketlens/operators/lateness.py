@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,4 +44,6 @@ def late_delivery_risk(orders: DataFrame, items: DataFrame, customers: DataFrame
         return recent.select("order_id", "is_late", F.lit(0.5).alias("late_probability"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(regParam=1e-4, maxIter=50).fit(vectors.transform(past))
-    return model.transform(vectors.transform(recent)).select("order_id", "is_late", vector_to_array("probability")[1].alias("late_probability"))
+    # The model itself cannot be sent to tasks once the session has observed metrics: its training summary holds the session.
+    score = sum((F.col(c) * F.lit(float(w)) for c, w in zip(FEATURES, model.coefficients)), F.lit(model.intercept))
+    return recent.select("order_id", "is_late", (1 / (1 + F.exp(-score))).alias("late_probability"))

@@ -1,5 +1,6 @@
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from marketlens.operators import lateness
@@ -32,3 +33,11 @@ def test_later_deliveries_change_no_prediction(spark, sf0001):
     unknown = orders.withColumn("order_delivered_customer_date", F.lit(None).cast("timestamp_ntz"))
     assert {tuple(r)[1:] for r in lateness.late_delivery_risk(unknown, *others).collect()} == {(None, 0.5)}
     assert lateness.late_delivery_risk(orders.where("false"), *others).count() == 0
+
+
+def test_works_in_a_session_that_observed_metrics(spark, sf0001):
+    rows = Observation()
+    spark.range(3).observe(rows, F.count("id").alias("n")).collect()
+    assert rows.get == {"n": 3}
+    scored = jobs.late_delivery_risk(spark, sf0001).collect()
+    assert scored and all(0 < r.late_probability < 1 for r in scored)
