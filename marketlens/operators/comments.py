@@ -31,7 +31,7 @@ def plain_words(text: Column) -> Column:
 
 def _terms(words: Column) -> Column:
     """The words and all pairs of successive words."""
-    pairs = F.transform(words, lambda w, i: F.when(i > 0, F.concat_ws(" ", F.get(words, i - 1), w)))
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
     return F.concat(words, F.array_compact(pairs))
 
 
@@ -43,10 +43,12 @@ def complaint_terms(reviews: DataFrame) -> DataFrame:
     texts = reviews.select("review_id", "order_id", "review_score", "review_comment_title", "review_comment_message").dropDuplicates(["review_id", "order_id"])
     judged = texts.where("review_score in (1, 2, 4, 5)").select(
         (F.col("review_score") <= 2).alias("low"), plain_words(F.col("review_comment_title")).alias("title"), plain_words(F.col("review_comment_message")).alias("message"))
-    held = judged.select("low", F.array_distinct(F.concat(_terms(F.col("title")), _terms(F.col("message")))).alias("terms")).where("size(terms) > 0")
-    low, high = F.count_if("low").alias, F.count_if(~F.col("low")).alias
-    totals = held.agg(low("all_low"), high("all_high"))
-    counts = held.select("low", F.explode("terms").alias("term")).groupBy("term").agg(low("low_reviews"), high("high_reviews"))
+    held = judged.select("low", F.array_distinct(F.concat(_terms(F.col("title")), _terms(F.col("message")))).alias("terms"))
+    worded = F.size("title") + F.size("message") > 0
+    totals = judged.agg(F.count_if(F.col("low") & worded).alias("all_low"), F.count_if(~F.col("low") & worded).alias("all_high"))
+    # Reviews without terms are dropped after the explode: a filter on the terms before it would make Spark take the texts apart several times.
+    found = held.select("low", F.explode_outer("terms").alias("term")).where("term is not null")
+    counts = found.groupBy("term").agg(F.count_if("low").alias("low_reviews"), F.count_if(~F.col("low")).alias("high_reviews"))
     odds = lambda part, whole: F.log((F.col(part) + 0.5) / (F.col(whole) - F.col(part) + 0.5))
     return counts.crossJoin(F.broadcast(totals)).select(
         "term", "low_reviews", "high_reviews", ratio_percent("low_reviews", "all_low").alias("low_percent"), ratio_percent("high_reviews", "all_high").alias("high_percent"),

@@ -101,3 +101,10 @@ def test_terms_ignore_case_and_diacritics(spark):
                                     "review_id string, order_id string, review_score int, review_comment_title string, review_comment_message string")
     rows = {r.term: (r.low_reviews, r.high_reviews, r.low_percent, r.high_percent) for r in comments.complaint_terms(reviews).collect()}
     assert rows == {t: (1, 1, 50.0, 100.0) for t in ("nao", "chegou", "nao chegou")} | {"e": (1, 0, 50.0, 0.0)}
+
+
+def test_comments_are_taken_apart_once(spark):
+    reviews = spark.createDataFrame([("1", "o", 1, "a b", "c d e")], "review_id string, order_id string, review_score int, review_comment_title string, review_comment_message string")
+    plan = comments.complaint_terms(reviews)._jdf.queryExecution().optimizedPlan().toString()
+    # Title and message, for the terms and for the totals; within a lambda it would happen again for every word.
+    assert plan.count("split(") == 4
