@@ -145,16 +145,22 @@ def _uint_type(lo: Column, hi: Column) -> Column:
     return F.when(lo >= 0, expr)
 
 
-def type_narrowing(catalog: dict[str, DataFrame], category_ratio: float = 0.5) -> DataFrame:
+def type_narrowing(catalog: dict[str, DataFrame], category_ratio: float = 0.5, profile: DataFrame | None = None) -> DataFrame:
     """The narrowest type per integer, floating or string column with a value.
 
     Integers: the smallest signed width holding min and max, and the unsigned
     one when min >= 0. Floats: float32 when every value survives single
-    precision. Strings: 'category' when distinct/rows < ``category_ratio``.
+    precision. Strings: 'category' when distinct/rows < ``category_ratio``; a
+    ``profile`` of the catalog spares counting their distinct values again.
     """
-    parts = []
+    parts, numeric = [], INTEGRAL_TYPES + FLOATING_TYPES
+    if profile is not None:
+        category = F.when(F.col("distinct_count") / F.col("table_rows") < category_ratio, "category")
+        parts.append(profile.where(F.col("data_type") == type_name(T.StringType())).select(
+            "table_name", "column_name", F.col("data_type").alias("current_type"), category.alias("suggested_type"), category.alias("signed_type"),
+            F.col("non_null_count").alias("_n")))
     for name, df in catalog.items():
-        fields = [f for f in df.schema.fields if isinstance(f.dataType, INTEGRAL_TYPES + FLOATING_TYPES + (T.StringType,))]
+        fields = [f for f in df.schema.fields if isinstance(f.dataType, numeric if profile is not None else (*numeric, T.StringType))]
         if not fields:
             continue
         aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -217,9 +223,9 @@ def _contains_any(name: Column, parts: tuple[str, ...]) -> Column:
     return out
 
 
-def column_selectivity(catalog: dict[str, DataFrame]) -> DataFrame:
+def column_selectivity(catalog: dict[str, DataFrame], profile: DataFrame | None = None) -> DataFrame:
     """Distinct ratio, the reasons a column is lookup-key material, and its key class."""
-    p = catalog_profile(catalog).withColumn("distinct_ratio", _ratio())
+    p = (catalog_profile(catalog) if profile is None else profile).withColumn("distinct_ratio", _ratio())
     lname = F.lower(F.col("column_name"))
     ratio = F.col("distinct_ratio")
     has_id = lname.contains("id")
@@ -238,10 +244,10 @@ def column_selectivity(catalog: dict[str, DataFrame]) -> DataFrame:
     return p.select("table_name", "column_name", "distinct_ratio", reasons.alias("reasons"), key_class.alias("key_class"))
 
 
-def candidate_keys(catalog: dict[str, DataFrame], id_part: str = "id") -> DataFrame:
+def candidate_keys(catalog: dict[str, DataFrame], id_part: str = "id", profile: DataFrame | None = None) -> DataFrame:
     """Unique non-null columns, and pairs of id columns whose combinations never repeat (nulls as values)."""
     singles = (
-        catalog_profile(catalog)
+        (catalog_profile(catalog) if profile is None else profile)
         .filter((F.col("null_count") == 0) & (F.col("distinct_count") == F.col("table_rows")) & (F.col("table_rows") > 0))
         .select("table_name", F.lit("single").alias("kind"), F.col("column_name").alias("columns"))
     )
@@ -353,10 +359,12 @@ def referential_integrity(children: dict[str, tuple[DataFrame, str]], zip_ref: D
     )
 
 
-def infer_constraints(catalog: dict[str, DataFrame]) -> DataFrame:
+def infer_constraints(catalog: dict[str, DataFrame], profile: DataFrame | None = None) -> DataFrame:
     """NOT NULL and UNIQUE for id columns, and CHECK >= 0 for non-negative amount-like numeric columns."""
-    named = {t: df.select(*(c for c in df.columns if "id" in c.lower())) for t, df in catalog.items()}
-    ids = catalog_profile({t: df for t, df in named.items() if df.columns} or named).where("null_count = 0")
+    if profile is None:
+        named = {t: df.select(*(c for c in df.columns if "id" in c.lower())) for t, df in catalog.items()}
+        profile = catalog_profile({t: df for t, df in named.items() if df.columns} or named)
+    ids = profile.where(F.lower("column_name").contains("id") & (F.col("null_count") == 0))
     not_null = ids.select("table_name", "column_name", F.lit("NOT NULL").alias("constraint_type"))
     unique = ids.filter(F.col("distinct_count") == F.col("non_null_count")).select(
         "table_name", "column_name", F.lit("UNIQUE").alias("constraint_type")
@@ -388,9 +396,9 @@ def table_kind(table_name: str) -> str:
     return "other"
 
 
-def table_structure(catalog: dict[str, DataFrame]) -> DataFrame:
+def table_structure(catalog: dict[str, DataFrame], profile: DataFrame | None = None) -> DataFrame:
     """Per column: SQL type, has nulls, unique (null counted as a value), primary key; per table its kind."""
-    p = catalog_profile(catalog)
+    p = catalog_profile(catalog) if profile is None else profile
     spark = _spark(catalog)
     kinds = spark.createDataFrame([(t, table_kind(t)) for t in catalog], "table_name string, table_kind string")
     unique = (F.col("distinct_count") == F.col("non_null_count")) & (F.col("null_count") <= 1)
@@ -457,14 +465,17 @@ def schema_findings(catalog: dict[str, DataFrame], zip_ref: DataFrame, children:
         detail = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
         return df.select(F.lit(name).alias("section"), table.alias("table_name"), subject.alias("subject"), detail.alias("detail"))
 
+    # Every value of every column is looked at for the profile, so the sections share one; both tables are small.
+    profile = catalog_profile(catalog).checkpoint()
+    zip_ref = zip_ref.select("zip_code_prefix").distinct().checkpoint()
     parts = [
-        section("table_structure", table_structure(catalog), "table_name", F.col("column_name")),
-        section("candidate_keys", candidate_keys(catalog), "table_name", F.col("columns")),
+        section("table_structure", table_structure(catalog, profile), "table_name", F.col("column_name")),
+        section("candidate_keys", candidate_keys(catalog, profile=profile), "table_name", F.col("columns")),
         section("functional_dependencies", functional_dependencies(catalog), "table_name", F.concat_ws(" -> ", "determinant", "dependent")),
         section("foreign_keys", foreign_key_discovery(catalog), "child_table", F.concat_ws(".", "child_column", "parent_table")),
-        section("constraints", infer_constraints(catalog), "table_name", F.concat_ws(" ", "column_name", "constraint_type")),
-        section("selectivity", column_selectivity(catalog), "table_name", F.col("column_name")),
-        section("type_narrowing", type_narrowing(catalog), "table_name", F.col("column_name")),
+        section("constraints", infer_constraints(catalog, profile), "table_name", F.concat_ws(" ", "column_name", "constraint_type")),
+        section("selectivity", column_selectivity(catalog, profile), "table_name", F.col("column_name")),
+        section("type_narrowing", type_narrowing(catalog, profile=profile), "table_name", F.col("column_name")),
         section("splittable_columns", splittable_columns(catalog), "table_name", F.col("column_name")),
         section("referential_integrity", referential_integrity(children, zip_ref), None, F.col("child_table")),
         section("hot_join_keys", hot_join_keys(children, zip_ref), None, F.concat_ws(":", "entity", F.col("rank").cast("string"))),

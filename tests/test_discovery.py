@@ -3,8 +3,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import discovery
+from marketlens.operators import discovery, quality
 from marketlens.plans import discovery as jobs
+from marketlens.sources.catalog import load_catalog
 from tests.oracle import assert_same
 
 CASES = [
@@ -76,3 +77,18 @@ def test_date_status_pairs(spark, sf001):
     pairs = {(r.table_name, r.date_column) for r in discovery.date_status_pairs(load_catalog(spark, sf001)).collect()}
     assert ("shop_orders", "order_purchase_timestamp") in pairs
     assert all(t == "shop_orders" for t, _ in pairs)
+
+
+def test_findings_count_the_distinct_values_once(spark, sf0001, monkeypatch):
+    profiled = []
+    monkeypatch.setattr(discovery, "catalog_profile", lambda *args: profiled.append(args) or quality.catalog_profile(*args))
+    catalog = load_catalog(spark, sf0001)
+    zip_ref = spark.createDataFrame([(1037,)], "zip_code_prefix int")
+    discovery.schema_findings(catalog, zip_ref, {"customers": (catalog["shop_customers"], "customer_zip_code_prefix")})
+    assert len(profiled) == 1
+
+
+def test_narrowing_is_the_same_with_a_profile(spark, sf0001):
+    catalog = load_catalog(spark, sf0001)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(discovery.type_narrowing(catalog)) == rows(discovery.type_narrowing(catalog, profile=quality.catalog_profile(catalog)))
