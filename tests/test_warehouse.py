@@ -78,7 +78,7 @@ def test_exports_round_trip(spark, sf0001, whole_run):
 def test_changed_inputs_are_processed_anew(spark, sf0001, tmp_path):
     tables = [str(p) for p in pathlib.Path(sf0001).glob("shop_*.parquet")]
     for path in tables:
-        shutil.copy(path, tmp_path)
+        shutil.copyfile(path, tmp_path / os.path.basename(path))
     rows = lambda: {(r.layer, r.table_name): r.row_count for r in jobs.raw_to_warehouse(spark, str(tmp_path), str(tmp_path / "out"), stop_after="clean").collect()}
     before = rows()
     spark.read.parquet(f"{sf0001}/shop_products.parquet").limit(0).toPandas().to_parquet(tmp_path / "shop_products.parquet")
