@@ -3,7 +3,8 @@
 A line break inside a quoted field does not end a record, so a task that starts in the middle of a file cannot know by itself whether
 its first line is inside quotes. Quotes are therefore counted first, per block of the file that a task reads: an odd number before a
 block means that it starts inside quotes. Every task then puts together the records of its own blocks; the few that cross from one
-block to the next are joined afterwards. Fields are split by Spark's own parser.
+block to the next are joined afterwards. Where no line of a block breaks inside quotes, its lines are its records and need no such
+search. Fields are split by Spark's own parser.
 
 Quotes are expected around whole fields only, and doubled inside them.
 """
@@ -85,22 +86,29 @@ def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """
     lines = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), "value",
-        F.expr("""(length(value) - length(replace(value, '"', ''))) % 2""").cast("long").alias("odd"))
+        F.expr("""(octet_length(value) - octet_length(replace(value, '"', ''))) % 2""").cast("long").alias("odd"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("path", "block").agg(F.sum("odd").alias("odd")).select("path", "block", (F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2).alias("inside"))
-    blocks = blocks.checkpoint()
+    inside = F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2
+    blocks = lines.groupBy("path", "block").agg(F.sum("odd").alias("odd")).select("path", "block", "odd", inside.alias("inside")).checkpoint()
+    # The first block of a file is searched for the file's first record, others only if a line breaks inside quotes.
+    searched = (F.col("block") == 0) | (F.col("odd") > 0) | (F.col("inside") == 1)
+    whole = lines.join(F.broadcast(blocks.where(~searched)), ["path", "block"], "left_semi").select("path", F.lit(False).alias("first"), F.col("value").alias("record"))
+    states = blocks.where(searched).select("path", "block", "inside")
     schema = "path string, block long, piece int, first boolean, record string"
-    found = lines.join(F.broadcast(blocks), ["path", "block"]).mapInArrow(_piece_finder(), schema)
-    records = found.where("piece is null").select("path", "first", "record")
+    found = lines.join(F.broadcast(states), ["path", "block"]).mapInArrow(_piece_finder(), schema)
+    # Searching takes longest, so it comes first.
+    records = found.where("piece is null").select("path", "first", "record").union(whole)
     crossing = blocks.where("inside = 1").select("path").distinct()
     if not crossing.isEmpty():
-        some = lines.join(F.broadcast(crossing), "path", "left_semi").join(F.broadcast(blocks), ["path", "block"])
+        # Only blocks that start or end inside quotes have parts of records.
+        cut = blocks.where("inside = 1 or odd % 2 = 1").join(crossing, "path", "left_semi").select("path", "block", "inside")
         number = F.sum("piece").over(Window.partitionBy("path").orderBy("block", "piece"))
-        pieces = some.mapInArrow(_piece_finder(), schema).where("piece is not null").withColumn("number", number)
+        pieces = lines.join(F.broadcast(cut), ["path", "block"]).mapInArrow(_piece_finder(), schema).where("piece is not null").withColumn("number", number)
         parts = F.array_sort(F.collect_list(F.struct("block", "piece", "record")))
         records = records.union(pieces.groupBy("path", "number").agg(F.bool_or("first").alias("first"), F.array_join(F.transform(
             parts, lambda p: p["record"]), "\n").alias("record")).select("path", "first", "record"))
-    plain = F.regexp_replace("record", r"\r\z", "")
+    record = F.col("record")
+    plain = F.when(record.endswith("\r"), record.substr(F.lit(1), F.length(record) - 1)).otherwise(record)
     return records.withColumn("record", F.when(F.col("first"), F.regexp_replace(plain, r"\A\x{FEFF}", "")).otherwise(plain)).where("record != ''")
 
 

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from marketlens.sources import csv_records
 from marketlens.sources.csv_records import read_records, split_fields
 from marketlens.sources.export_merge import merge_exports
 
@@ -39,6 +40,23 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path, small_blocks, seed):
     assert sorted(map(tuple, split_fields(records, ["a", "b"]).collect())) == sorted(want)
 
 
+def test_blocks_without_quotes_are_not_searched(spark, tmp_path, small_blocks, monkeypatch):
+    find = csv_records._piece_finder()
+
+    def find_near_quotes(batches):
+        for batch in batches:
+            if batch.column("block")[0].as_py() and not any('"' in line for line in batch.column("value").to_pylist()):
+                raise ValueError("a block was searched that has no quotes")
+            yield from find(iter([batch]))
+
+    monkeypatch.setattr(csv_records, "_piece_finder", lambda: find_near_quotes)
+    lines = ["a,b", *(f"{i},plain" for i in range(300)), '300,"two\nlines"', *(f"{i},plain" for i in range(301, 600))]
+    (tmp_path / "some.csv").write_text("\n".join(lines))
+    records = read_records(spark, str(tmp_path / "some.csv"))
+    assert sorted(r.record for r in records.collect()) == sorted(lines)
+    assert [r.record for r in records.where("first").collect()] == ["a,b"]
+
+
 def test_merge_of_exports_with_other_headers(spark, tmp_path):
     exports = tmp_path / "exports"
     (exports / "old").mkdir(parents=True)
